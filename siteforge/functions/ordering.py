@@ -33,14 +33,14 @@ def ranked(df: DataFrame, keys, order_col: str, sums=(), descending: bool = Fals
     if descending:
         b = F.lit(buckets - 1) - b
     d = d.withColumn("_b", b.cast("int")).drop("_lo", "_hi")
-    tot = d.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_t_n"), *[F.sum(c).alias(f"_t_{c}") for c in sums])
+    tot = d.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_t_rows"), *[F.sum(c).alias(f"_t_{c}") for c in sums])
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
     off = tot.select(
         *keys,
         "_b",
-        F.coalesce(F.sum("_t_n").over(before), F.lit(0)).alias("_o_n"),
-        F.sum("_t_n").over(whole).alias(total_col),
+        F.coalesce(F.sum("_t_rows").over(before), F.lit(0)).alias("_o_rows"),
+        F.sum("_t_rows").over(whole).alias(total_col),
         *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums],
         *[F.sum(f"_t_{c}").over(whole).alias(f"total_{c}") for c in sums],
     )
@@ -49,7 +49,7 @@ def ranked(df: DataFrame, keys, order_col: str, sums=(), descending: bool = Fals
     inside = Window.partitionBy(*keys, "_b").orderBy(order, *[F.col(t) for t in tiebreak]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = d.select(
         *[F.col(c) for c in df.columns],
-        (F.col("_o_n") + F.row_number().over(inside) - 1).alias(pos_col),
+        (F.col("_o_rows") + F.row_number().over(inside) - 1).alias(pos_col),
         F.col(total_col),
         *[(F.col(f"_o_{c}") + F.sum(c).over(inside)).alias(f"cum_{c}") for c in sums],
         *[F.col(f"total_{c}") for c in sums],

@@ -99,13 +99,13 @@ def score_counts(scored: DataFrame, by=("model",)) -> DataFrame:
 
 
 def descending_sums(scored: DataFrame, by=("model",)) -> DataFrame:
-    """Distinct scores in descending order with tp/fp = rows at or above the score, class totals P/N and the
+    """Distinct scores in descending order with tp/fp = rows at or above the score, class totals n_pos/n_neg and the
     0-based position ``pos`` of the score."""
     r = ranked(score_counts(scored, by), list(by), "score", sums=["p", "n"], descending=True)
     return r.select(
         *by, "score", "p", "n", "pos", F.col("group_rows").alias("scores"),
         F.col("cum_p").alias("tp"), F.col("cum_n").alias("fp"),
-        F.col("total_p").alias("P"), F.col("total_n").alias("N"),
+        F.col("total_p").alias("n_pos"), F.col("total_n").alias("n_neg"),
     )
 
 
@@ -113,7 +113,7 @@ def roc_auc(scored: DataFrame, by=("model",)) -> DataFrame:
     """positives, negatives and the area under the ROC curve (ties count half); null with one class."""
     d = descending_sums(scored, by)
     area = F.sum(F.col("n").cast("double") * (F.col("tp") - F.col("p") / 2.0))
-    agg = d.groupBy(*by).agg(F.first("P").alias("positives"), F.first("N").alias("negatives"), area.alias("_area"))
+    agg = d.groupBy(*by).agg(F.first("n_pos").alias("positives"), F.first("n_neg").alias("negatives"), area.alias("_area"))
     pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")
     return agg.select(
         *by, F.col("positives").cast("long").alias("positives"), F.col("negatives").cast("long").alias("negatives"),
@@ -124,13 +124,13 @@ def roc_auc(scored: DataFrame, by=("model",)) -> DataFrame:
 def best_threshold(scored: DataFrame, by=("model",)) -> DataFrame:
     """The distinct score maximising F1 of predicting score >= t; ties go to the lowest score."""
     d = descending_sums(scored, by)
-    f1 = ratio(2 * F.col("tp"), F.col("tp") + F.col("fp") + F.col("P"))
+    f1 = ratio(2 * F.col("tp"), F.col("tp") + F.col("fp") + F.col("n_pos"))
     best = d.groupBy(*by).agg(
         F.max(F.struct(f1.alias("f1"), (-F.col("score")).alias("_neg"), F.col("score").alias("threshold"),
-                       F.col("tp").alias("tp"), F.col("fp").alias("fp"), F.col("P").alias("P"), F.col("N").alias("N"))).alias("_b")
+                       F.col("tp").alias("tp"), F.col("fp").alias("fp"), F.col("n_pos").alias("n_pos"), F.col("n_neg").alias("n_neg"))).alias("_b")
     )
     return best.select(*by, "_b.threshold", "_b.f1", F.col("_b.tp").cast("long").alias("tp"), F.col("_b.fp").cast("long").alias("fp"),
-                       F.col("_b.P").alias("P"), F.col("_b.N").alias("N"))
+                       F.col("_b.n_pos").alias("n_pos"), F.col("_b.n_neg").alias("n_neg"))
 
 
 def roc_curve(scored: DataFrame, by=("model",)) -> DataFrame:
@@ -143,13 +143,13 @@ def roc_curve(scored: DataFrame, by=("model",)) -> DataFrame:
     collinear = (F.col("_np") == F.col("p")) & (F.col("_nn") == F.col("n"))
     kept = j.filter(~(inner & F.coalesce(collinear, F.lit(False))))
     numbered = ranked(kept, list(by), "pos", pos_col="_k")
-    fpr = F.when(F.col("N") > 0, F.col("fp") / F.col("N"))
-    tpr = F.when(F.col("P") > 0, F.col("tp") / F.col("P"))
+    fpr = F.when(F.col("n_neg") > 0, F.col("fp") / F.col("n_neg"))
+    tpr = F.when(F.col("n_pos") > 0, F.col("tp") / F.col("n_pos"))
     points = numbered.select(*by, (F.col("_k") + 1).cast("int").alias("point"), F.col("score").alias("threshold"),
                              fpr.alias("fpr"), tpr.alias("tpr"))
     first = d.filter(F.col("pos") == 0).select(
         *by, F.lit(0).alias("point"), (F.col("score") + 1).alias("threshold"),
-        F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"), F.when(F.col("P") > 0, F.lit(0.0)).alias("tpr"),
+        F.when(F.col("n_neg") > 0, F.lit(0.0)).alias("fpr"), F.when(F.col("n_pos") > 0, F.lit(0.0)).alias("tpr"),
     )
     return first.unionByName(points)
 
@@ -160,7 +160,7 @@ def pr_curve(scored: DataFrame, by=("model",)) -> DataFrame:
     d = descending_sums(scored, by)
     pts = d.select(
         *by, (F.col("scores") - 1 - F.col("pos")).cast("int").alias("point"), F.col("score").alias("threshold"),
-        ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"), ratio(F.col("tp"), F.col("P")).alias("recall"),
+        ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"), ratio(F.col("tp"), F.col("n_pos")).alias("recall"),
     )
     end = d.filter(F.col("pos") == 0).select(
         *by, F.col("scores").cast("int").alias("point"), F.lit(None).cast("double").alias("threshold"),
@@ -197,7 +197,7 @@ def seven_metrics_at_best(scored: DataFrame, by=()) -> DataFrame:
         return out.drop("_all")
     best = best_threshold(scored, by)
     auc = roc_auc(scored, by)
-    tp, fp, P, N = (F.col(c).cast("long") for c in ("tp", "fp", "P", "N"))
+    tp, fp, P, N = (F.col(c).cast("long") for c in ("tp", "fp", "n_pos", "n_neg"))
     counts = best.select(*by, "threshold", (N - fp).alias("tn"), fp.alias("fp"), (P - tp).alias("fn"), tp.alias("tp"))
     m = metrics_from_counts(counts, by + ["threshold"]).join(mcc_kappa_from_counts(counts, by), by)
     return m.join(auc.select(*by, "auc"), by)

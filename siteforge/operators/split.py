@@ -46,7 +46,7 @@ def kfold_assign(df: DataFrame, keys, k: int = 5, seed=42, by=(), col: str = "fo
 def batch_assign(df: DataFrame, keys, epochs: int = 3, batch_size: int = 32, seed=42, by=("site",)) -> DataFrame:
     """One row per input row and epoch with ``batch``: each epoch reshuffles every group into batches of
     ``batch_size``; the last batch holds the rest."""
-    with_epoch = df.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).cast("int"))
+    with_epoch = df.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1)))).withColumn("epoch", F.col("epoch").cast("int"))
     r = _positions(with_epoch, keys, seed, "batch_assign", list(by) + ["epoch"], extra=["epoch"])
     return r.withColumn("batch", F.floor(F.col("pos") / batch_size).cast("int")).drop("pos", "group_rows")
 
