@@ -489,3 +489,23 @@ def kfold_assign(spark: SparkSession, d: str) -> DataFrame:
 def batch_assign(spark: SparkSession, d: str) -> DataFrame:
     exams = _exams(spark, d)
     return SP.batch_assign(exams, exams.columns, 3, 32, seed=SEED).select("id", "site", "recorded_at", "epoch", "batch")
+
+
+# Networks
+
+def fit_mlp(spark: SparkSession, d: str) -> DataFrame:
+    from siteforge.plans import networks as NW
+
+    return NW.fit_mlp(_exams(spark, d), SEED, fresh_dir(spark, "fit_mlp"))
+
+
+def federated_network_rounds(spark: SparkSession, d: str) -> DataFrame:
+    from siteforge.plans import networks as NW
+
+    return NW.federated_network_rounds(_exams(spark, d), fresh_dir(spark, "federated_network_rounds"), seed=SEED)
+
+
+def cross_validate_network(spark: SparkSession, d: str) -> DataFrame:
+    from siteforge.plans import networks as NW
+
+    return NW.cross_validate_network(_exams(spark, d), 5, SEED, fresh_dir(spark, "cross_validate_network"))

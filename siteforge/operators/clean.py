@@ -196,3 +196,22 @@ def eligible_sites(df: DataFrame, label_col: str = "label", site_col: str = "sit
     """Sites holding both label classes: site, rows, positives."""
     stats = df.groupBy(site_col).agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col(label_col).cast("long")).alias("positives"))
     return stats.filter((F.col("positives") > 0) & (F.col("positives") < F.col("rows")))
+
+
+def attach_labels(features: DataFrame, labels: DataFrame, keys) -> DataFrame:
+    """Join a features table and a labels table row for row on ``keys``; fails when a key has no partner."""
+    keys = list(keys)
+    lonely = features.select(*keys).join(labels.select(*keys), keys, "left_anti").limit(1).count()
+    lonely += labels.select(*keys).join(features.select(*keys), keys, "left_anti").limit(1).count()
+    if lonely:
+        raise ValueError(f"features and labels do not match on {keys}")
+    return features.join(labels, keys, "inner")
+
+
+def pool_sites(parts) -> DataFrame:
+    """Append per-site tables into one, keeping every row (repeats included)."""
+    parts = list(parts)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out

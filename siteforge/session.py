@@ -6,8 +6,10 @@ setting gets a fresh temporary folder, so tests and laptops work without configu
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +52,23 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder, for one run's written tables."""
     base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/siteforge-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context) by shipping it as a zip."""
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="siteforge-pkg-"), "siteforge.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
