@@ -509,3 +509,59 @@ def cross_validate_network(spark: SparkSession, d: str) -> DataFrame:
     from siteforge.plans import networks as NW
 
     return NW.cross_validate_network(_exams(spark, d), 5, SEED, fresh_dir(spark, "cross_validate_network"))
+
+
+# Further jobs of the same study
+
+def federated_gradient_noise_rounds(spark: SparkSession, d: str) -> DataFrame:
+    """Logistic rounds with Laplace noise on every local gradient (scale 0.1 / (1 + 0.1 step)) and on the average."""
+    out = fresh_dir(spark, "federated_gradient_noise_rounds")
+    shared, _ = train_rounds(PP.breast_matrix(_exams(spark, d)), BREAST_FEATURES, out, noise_scale=0.1, gradient_noise=0.1,
+                             seed=SEED, with_history=False)
+    return shared.select("round", "param", "mean_value", "value")
+
+
+def early_stop_round(spark: SparkSession, d: str) -> DataFrame:
+    """Per site, the federated round after which its loss has failed to improve two rounds running."""
+    from siteforge.operators.federated import early_stop_epoch
+
+    _, history = _rounds(spark, d, "early_stop_round")
+    return early_stop_epoch(history, ["site"], epoch="round", loss="loss", patience=2)
+
+
+def compare_selectors(spark: SparkSession, d: str) -> DataFrame:
+    """Top-10 breast measurements of ANOVA F, forest importance and L1 importance side by side, by rank."""
+    matrix = PP.breast_matrix(_exams(spark, d))
+    anova = S.rank_scores(S.anova_scores(matrix, BREAST_FEATURES, "label"), [], "f_score").select("rank", F.col("feature").alias("anova"))
+    forest = S.forest_importance(matrix, BREAST_FEATURES, "label", seed=SEED).select("rank", F.col("feature").alias("forest"))
+    l1 = S.l1_importance(matrix, BREAST_FEATURES)
+    pos = F.create_map(*[x for i, f in enumerate(BREAST_FEATURES) for x in (F.lit(f), F.lit(i))])
+    l1 = S.rank_scores(l1.withColumn("position", pos[F.col("feature")]), [], "importance").select("rank", F.col("feature").alias("l1"))
+    return anova.join(forest, "rank").join(l1, "rank").filter(F.col("rank") <= 10).orderBy("rank")
+
+
+def union_selection(spark: SparkSession, d: str) -> DataFrame:
+    """Union of the top-10 features of ANOVA, L1 and boosted importance, in table order."""
+    matrix = PP.breast_matrix(_exams(spark, d))
+    pos = F.create_map(*[x for i, f in enumerate(BREAST_FEATURES) for x in (F.lit(f), F.lit(i))])
+    tables = [S.anova_scores(matrix, BREAST_FEATURES, "label"),
+              S.l1_importance(matrix, BREAST_FEATURES).withColumn("position", pos[F.col("feature")]),
+              S.boosted_importance(matrix, BREAST_FEATURES, seed=SEED).withColumn("position", pos[F.col("feature")])]
+    return S.union_selection(tables, 10)
+
+
+def prepare_lung_categorical(spark: SparkSession, d: str) -> DataFrame:
+    split, _ = PP.prepare_lung_categorical(_surveys(spark, d), SEED, out_dir=fresh_dir(spark, "prepare_lung_categorical"))
+    return split
+
+
+def smote_enn(spark: SparkSession, d: str) -> DataFrame:
+    from siteforge.operators.neighbors import smote_enn as resample
+
+    return resample(_scans(spark, d), "id", PROSTATE_FEATURES, PROSTATE_LABEL, 5, 3, SEED)
+
+
+def adasyn(spark: SparkSession, d: str) -> DataFrame:
+    from siteforge.operators.neighbors import adasyn as resample
+
+    return resample(_scans(spark, d), "id", PROSTATE_FEATURES, PROSTATE_LABEL, 5, SEED)

@@ -124,3 +124,27 @@ def prepare_breast_single(exams: DataFrame, seed=42, k: int = 10, out_dir: str |
         write_splits(split.select("id", "recorded_at", "split", *names, "label"), f"{out_dir}/splits", ["id", "recorded_at"], names, ["label"],
                      by=["split"])
     return out
+
+
+def prepare_lung_categorical(surveys: DataFrame, seed=42, k: int = 10, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Drop gaps, dedup, IQR filter on the numeric answers, one-hot gender, scale every feature, keep the forest's
+    k most important features, split 80/20. Returns (split rows, PCA scores on the kept features)."""
+    from siteforge.operators.features import one_hot, pca
+    from siteforge.operators.selection import forest_importance
+
+    rows = drop_duplicates(drop_missing(strip_column_names(surveys)))
+    rows = iqr_filter(rows, LUNG_NUMERIC)
+    rows = rows.withColumn("label", binarize(rows, LUNG_LABEL, ("YES",))).drop(LUNG_LABEL)
+    rows = one_hot(rows, ["gender"])
+    feats = [c for c in rows.columns if c != "label"]
+    scaled = standardize(rows, feats)
+    ranked = forest_importance(scaled, feats, "label", seed=seed)
+    top = [r["feature"] for r in ranked.orderBy("rank").limit(k).collect()]
+    split = train_test_split(scaled, scaled.columns, seed=seed).select("split", *top, "label")
+    keyed = split.withColumn("row", F.monotonically_increasing_id())
+    scores, variance = pca(keyed, top, 2, "row")
+    if out_dir:
+        split.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
+        scores.write.mode("overwrite").parquet(f"{out_dir}/pca")
+        variance.write.mode("overwrite").parquet(f"{out_dir}/pca_variance")
+    return split, scores
