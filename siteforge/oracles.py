@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose results plain SQL can state exactly.
+"""Expected-result SQL (DuckDB dialect) for the jobs whose results plain SQL can state exactly.
 
 Each statement reads the study's tables as views named like the tables and returns the job's columns. The
 tests run the job and the statement on the same small tables and compare the results row for row.
