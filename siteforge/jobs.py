@@ -134,11 +134,8 @@ def approx_auc(spark: SparkSession, d: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, d: str) -> DataFrame:
-    scored = _scored(spark, d)
-    auc = M.roc_auc(scored)
-    best = M.best_threshold(scored)
-    rows = auc.join(best, "model")
-    accuracy = M.ratio(F.col("tp") + F.col("n_neg") - F.col("fp"), F.col("n_pos") + F.col("n_neg"))
+    rows = M.summary_from_sums(M.descending_sums(_scored(spark, d)), ["model"])
+    accuracy = M.ratio(F.col("tp") + F.col("negatives") - F.col("fp"), F.col("positives") + F.col("negatives"))
     table = rows.select("model", (F.col("positives") + F.col("negatives")).alias("rows"), "auc", "threshold", "f1", accuracy.alias("accuracy"))
     w = Window.orderBy(F.col("auc").desc_nulls_last(), F.col("model"))
     return table.withColumn("rank", F.row_number().over(w).cast("int")).select("model", "rank", "rows", "auc", "threshold", "f1", "accuracy")

@@ -109,28 +109,34 @@ def descending_sums(scored: DataFrame, by=("model",)) -> DataFrame:
     )
 
 
-def roc_auc(scored: DataFrame, by=("model",)) -> DataFrame:
-    """positives, negatives and the area under the ROC curve (ties count half); null with one class."""
-    d = descending_sums(scored, by)
+def summary_from_sums(d: DataFrame, by=("model",)) -> DataFrame:
+    """One aggregate over the descending sums: class totals, the ROC area (ties count half; null with one class)
+    and the F1-best threshold (ties go to the lowest score) with its tp and fp."""
+    by = list(by)
     area = F.sum(F.col("n").cast("double") * (F.col("tp") - F.col("p") / 2.0))
-    agg = d.groupBy(*by).agg(F.first("n_pos").alias("positives"), F.first("n_neg").alias("negatives"), area.alias("_area"))
+    f1 = ratio(2 * F.col("tp"), F.col("tp") + F.col("fp") + F.col("n_pos"))
+    agg = d.groupBy(*by).agg(
+        F.first("n_pos").alias("positives"), F.first("n_neg").alias("negatives"), area.alias("_area"),
+        F.max(F.struct(f1.alias("f1"), (-F.col("score")).alias("_neg"), F.col("score").alias("threshold"),
+                       F.col("tp").alias("tp"), F.col("fp").alias("fp"))).alias("_b"),
+    )
     pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")
     return agg.select(
         *by, F.col("positives").cast("long").alias("positives"), F.col("negatives").cast("long").alias("negatives"),
         F.when(pairs > 0, F.col("_area") / pairs).alias("auc"),
+        "_b.threshold", "_b.f1", F.col("_b.tp").cast("long").alias("tp"), F.col("_b.fp").cast("long").alias("fp"),
     )
 
 
+def roc_auc(scored: DataFrame, by=("model",)) -> DataFrame:
+    """positives, negatives and the area under the ROC curve (ties count half); null with one class."""
+    return summary_from_sums(descending_sums(scored, by), by).select(*by, "positives", "negatives", "auc")
+
+
 def best_threshold(scored: DataFrame, by=("model",)) -> DataFrame:
     """The distinct score maximising F1 of predicting score >= t; ties go to the lowest score."""
-    d = descending_sums(scored, by)
-    f1 = ratio(2 * F.col("tp"), F.col("tp") + F.col("fp") + F.col("n_pos"))
-    best = d.groupBy(*by).agg(
-        F.max(F.struct(f1.alias("f1"), (-F.col("score")).alias("_neg"), F.col("score").alias("threshold"),
-                       F.col("tp").alias("tp"), F.col("fp").alias("fp"), F.col("n_pos").alias("n_pos"), F.col("n_neg").alias("n_neg"))).alias("_b")
-    )
-    return best.select(*by, "_b.threshold", "_b.f1", F.col("_b.tp").cast("long").alias("tp"), F.col("_b.fp").cast("long").alias("fp"),
-                       F.col("_b.n_pos").alias("n_pos"), F.col("_b.n_neg").alias("n_neg"))
+    s = summary_from_sums(descending_sums(scored, by), by)
+    return s.select(*by, "threshold", "f1", "tp", "fp", F.col("positives").alias("n_pos"), F.col("negatives").alias("n_neg"))
 
 
 def roc_curve(scored: DataFrame, by=("model",)) -> DataFrame:
@@ -195,9 +201,8 @@ def seven_metrics_at_best(scored: DataFrame, by=()) -> DataFrame:
     if not by:
         out = seven_metrics_at_best(scored.withColumn("_all", F.lit(0)), ["_all"])
         return out.drop("_all")
-    best = best_threshold(scored, by)
-    auc = roc_auc(scored, by)
-    tp, fp, P, N = (F.col(c).cast("long") for c in ("tp", "fp", "n_pos", "n_neg"))
-    counts = best.select(*by, "threshold", (N - fp).alias("tn"), fp.alias("fp"), (P - tp).alias("fn"), tp.alias("tp"))
-    m = metrics_from_counts(counts, by + ["threshold"]).join(mcc_kappa_from_counts(counts, by), by)
-    return m.join(auc.select(*by, "auc"), by)
+    best = summary_from_sums(descending_sums(scored, by), by)
+    tp, fp, P, N = (F.col(c).cast("long") for c in ("tp", "fp", "positives", "negatives"))
+    counts = best.select(*by, "threshold", (N - fp).alias("tn"), fp.alias("fp"), (P - tp).alias("fn"), tp.alias("tp"), "auc")
+    m = metrics_from_counts(counts, by + ["threshold", "auc"]).join(mcc_kappa_from_counts(counts, by), by)
+    return m.select(*by, "threshold", "rows", "accuracy", "precision", "recall", "f1", "mcc", "kappa", "auc")

@@ -142,12 +142,14 @@ def cross_validate_logistic(exams: DataFrame, folds: int = 5, seed=42, out_dir:
     mean and population deviation over folds."""
     matrix = breast_matrix(exams)
     rows = kfold_assign(matrix, matrix_keys(), k=folds, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
-    per_fold = None
+    held_out = None
     for f in range(folds):
         train, held = rows.filter(F.col("fold") != f), rows.filter(F.col("fold") == f)
         s = ML.score_with(ML.fit_logistic(train, BREAST_FEATURES), held, BREAST_FEATURES, KEEP)
-        m = M.seven_metrics_at_best(s.select(F.col("label").cast("long").alias("label"), "score")).withColumn("fold", F.lit(f))
-        per_fold = m if per_fold is None else per_fold.unionByName(m)
+        s = s.select(F.lit(f).alias("fold"), F.col("label").cast("long").alias("label"), "score")
+        held_out = s if held_out is None else held_out.unionByName(s)
+    # One metric job over every fold's held-out rows, grouped by fold.
+    per_fold = M.seven_metrics_at_best(held_out, ["fold"])
     return summarize_folds(per_fold, out_dir)
 
 
