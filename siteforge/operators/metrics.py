@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from siteforge.functions.columns import clean_double
 from siteforge.functions.ordering import ranked
+from siteforge.functions.small import join_small
 
 METRIC_NAMES = ["accuracy", "precision", "recall", "f1", "auc", "mcc", "kappa"]
 
@@ -179,7 +180,7 @@ def approx_auc(scored: DataFrame, by=("model",), bins: int = 1 << 16) -> DataFra
     """ROC area from scores binned into equal-width bins over each group's range; pairs sharing a bin count
     half. The bin table is at most groups x bins rows, whatever the row count."""
     rng = scored.groupBy(*by).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    d = scored.join(F.broadcast(rng), list(by))
+    d = join_small(scored, rng, list(by))
     width = F.col("_hi") - F.col("_lo")
     b = F.when(width > 0, F.least(F.floor((F.col("score") - F.col("_lo")) / width * bins), F.lit(bins - 1))).otherwise(0)
     cells = d.groupBy(*by, b.alias("bin")).agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") != 1).alias("n"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteforge.functions.columns import to_long
+from siteforge.functions.small import join_small
 
 
 def approx_feature_quantiles(df: DataFrame, features, by=("site",), accuracy: int = 10_000, k: float = 1.5) -> DataFrame:
@@ -29,7 +30,7 @@ def approx_distinct(df: DataFrame, column: str, by=("site",), rsd: float = 0.01,
     est = df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(column, rsd).alias("_est"))
     small = est.filter(F.col("_est") < exact_below).select(*by)
     exact = (
-        df.join(F.broadcast(small), list(by), "left_semi").select(*by, column).distinct()
+        join_small(df, small, list(by), "left_semi").select(*by, column).distinct()
         .groupBy(*by).agg(F.count(F.col(column)).alias("_exact"))
     )
     out = est.join(exact, list(by), "left")

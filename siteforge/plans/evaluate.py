@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteforge.functions.small import join_small
 from siteforge.operators import metrics as M
 from siteforge.operators import models as ML
 from siteforge.operators import profile as P
@@ -170,7 +171,7 @@ def site_metrics(exams: DataFrame, weights) -> DataFrame:
 
     matrix = breast_matrix(exams)
     taking = eligible_sites(matrix).select("site")
-    rows = matrix.join(F.broadcast(taking), "site", "left_semi")
+    rows = join_small(matrix, taking, "site", "left_semi")
     scored = score_linear(rows, BREAST_FEATURES, weights, ["site"])
     m = M.seven_metrics_at_best(scored, ["site"])
     return m.select("site", "rows", "threshold", "accuracy", "precision", "recall", "f1", "auc")
