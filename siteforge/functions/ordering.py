@@ -3,7 +3,8 @@
 A window partitioned by model or site runs each group in one task, and one site may hold a third of all rows.
 Instead, rows are cut into value-range buckets inside their group; a window runs inside each bucket, and
 offsets from a small per-bucket count table (broadcast after a size check) turn bucket-local results into
-group-wide ones. The bucket count bounds the work per task.
+group-wide ones. Each group gets about one bucket per ``rows_per_bucket`` rows (at most ``buckets``), so the
+work per task is bounded for a large group and many small groups do not make a large offset table.
 """
 
 from __future__ import annotations
@@ -14,25 +15,30 @@ from pyspark.sql import functions as F
 from siteforge.functions.small import join_small
 
 DEFAULT_BUCKETS = 1024
+ROWS_PER_BUCKET = 500_000
 
 
 def ranked(df: DataFrame, keys, order_col: str, sums=(), descending: bool = False, tiebreak=(), buckets: int = DEFAULT_BUCKETS,
-           pos_col: str = "pos", total_col: str = "group_rows") -> DataFrame:
+           pos_col: str = "pos", total_col: str = "group_rows", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add a 0-based position by ``order_col`` within each group, inclusive running sums ``cum_<c>`` of
     ``sums``, group totals ``total_<c>`` and the group's row count."""
     keys = list(keys)
     if not keys:
-        out = ranked(df.withColumn("_all", F.lit(0)), ["_all"], order_col, sums, descending, tiebreak, buckets, pos_col, total_col)
+        out = ranked(df.withColumn("_all", F.lit(0)), ["_all"], order_col, sums, descending, tiebreak, buckets, pos_col, total_col,
+                     rows_per_bucket)
         return out.drop("_all")
     sums = list(sums)
     x = F.col(order_col).cast("double")
-    rng = df.groupBy(*keys).agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
+    rng = df.groupBy(*keys).agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"), F.count(F.lit(1)).alias("_n"))
+    nb = F.least(F.lit(buckets), F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))).cast("long")
+    rng = rng.select(*keys, "_lo", "_hi", nb.alias("_nb"))
     d = join_small(df, rng, keys)
     width = F.col("_hi") - F.col("_lo")
-    b = F.when(width > 0, F.least(F.floor((x - F.col("_lo")) / width * buckets), F.lit(buckets - 1))).otherwise(F.lit(0))
+    # nulls go to the first bucket, where an ascending window puts them (and the last when descending)
+    b = F.when(x.isNotNull() & (width > 0), F.least(F.floor((x - F.col("_lo")) / width * F.col("_nb")), F.col("_nb") - 1)).otherwise(F.lit(0))
     if descending:
-        b = F.lit(buckets - 1) - b
-    d = d.withColumn("_b", b.cast("int")).drop("_lo", "_hi")
+        b = F.col("_nb") - 1 - b
+    d = d.withColumn("_b", b.cast("int")).drop("_lo", "_hi", "_nb")
     tot = d.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_t_rows"), *[F.sum(c).alias(f"_t_{c}") for c in sums])
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)

@@ -438,6 +438,16 @@ def top_k_features(spark: SparkSession, d: str) -> DataFrame:
     return S.top_k_features(scores, ["site"], 5)
 
 
+def mutual_info(spark: SparkSession, d: str) -> DataFrame:
+    """Per site, nearest-neighbour mutual information (k = 3) of each breast measurement with the 0/1 label,
+    with the ten highest marked."""
+    exams = _complete_exams(_exams(spark, d))
+    scores = S.mutual_info_scores(exams.withColumn("label", C.binarize(exams, BREAST_LABEL)), BREAST_FEATURES, "label",
+                                  ["site"], k=3, seed=SEED)
+    r = S.rank_scores(scores, ["site"], "mi")
+    return r.select("site", "feature", "position", "rows", "mi", (F.col("mi").isNotNull() & (F.col("rank") <= 10)).alias("kept"))
+
+
 def _lung_matrix(surveys):
     rows = C.drop_missing(surveys)
     rows = rows.withColumn("label", C.binarize(rows, LUNG_LABEL, ("YES",))).drop(LUNG_LABEL)
