@@ -537,21 +537,24 @@ def early_stop_round(spark: SparkSession, d: str) -> DataFrame:
 
 
 def compare_selectors(spark: SparkSession, d: str) -> DataFrame:
-    """Top-10 breast measurements of ANOVA F, forest importance and L1 importance side by side, by rank."""
+    """Top-10 breast measurements of mutual information, ANOVA F, forest importance and L1 importance side by
+    side, by rank."""
     matrix = PP.breast_matrix(_exams(spark, d))
+    pos = F.create_map(*[x for i, f in enumerate(BREAST_FEATURES) for x in (F.lit(f), F.lit(i))])
+    mi = S.rank_scores(S.mutual_info_scores(matrix, BREAST_FEATURES, "label", seed=SEED), [], "mi").select(
+        "rank", F.col("feature").alias("mutual_info"))
     anova = S.rank_scores(S.anova_scores(matrix, BREAST_FEATURES, "label"), [], "f_score").select("rank", F.col("feature").alias("anova"))
     forest = S.forest_importance(matrix, BREAST_FEATURES, "label", seed=SEED).select("rank", F.col("feature").alias("forest"))
     l1 = S.l1_importance(matrix, BREAST_FEATURES)
-    pos = F.create_map(*[x for i, f in enumerate(BREAST_FEATURES) for x in (F.lit(f), F.lit(i))])
     l1 = S.rank_scores(l1.withColumn("position", pos[F.col("feature")]), [], "importance").select("rank", F.col("feature").alias("l1"))
-    return anova.join(forest, "rank").join(l1, "rank").filter(F.col("rank") <= 10).orderBy("rank")
+    return mi.join(anova, "rank").join(forest, "rank").join(l1, "rank").filter(F.col("rank") <= 10).orderBy("rank")
 
 
 def union_selection(spark: SparkSession, d: str) -> DataFrame:
-    """Union of the top-10 features of ANOVA, L1 and boosted importance, in table order."""
+    """Union of the top-10 features of mutual information, L1 and boosted importance, in table order."""
     matrix = PP.breast_matrix(_exams(spark, d))
     pos = F.create_map(*[x for i, f in enumerate(BREAST_FEATURES) for x in (F.lit(f), F.lit(i))])
-    tables = [S.anova_scores(matrix, BREAST_FEATURES, "label"),
+    tables = [S.mutual_info_scores(matrix, BREAST_FEATURES, "label", seed=SEED).select("feature", "position", "mi"),
               S.l1_importance(matrix, BREAST_FEATURES).withColumn("position", pos[F.col("feature")]),
               S.boosted_importance(matrix, BREAST_FEATURES, seed=SEED).withColumn("position", pos[F.col("feature")])]
     return S.union_selection(tables, 10)
