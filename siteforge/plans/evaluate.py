@@ -182,8 +182,10 @@ def profile_exam_sites(exams: DataFrame, out_dir: str | None = None) -> DataFram
     statistics and correlations per site as side tables."""
     summary = P.describe(exams, BREAST_FEATURES, by=["site"])
     if out_dir:
+        # one row per site and measurement; the box statistics reuse its exact quartiles
+        summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
         P.class_distribution(exams, BREAST_LABEL, ["site"]).write.mode("overwrite").parquet(f"{out_dir}/class_counts")
         P.histogram_fixed(exams, BREAST_FEATURES, 20, ["site"]).write.mode("overwrite").parquet(f"{out_dir}/histograms")
-        P.box_stats(exams, BREAST_FEATURES, ["site"]).write.mode("overwrite").parquet(f"{out_dir}/box_stats")
+        P.box_stats(exams, BREAST_FEATURES, ["site"], quartiles=summary).write.mode("overwrite").parquet(f"{out_dir}/box_stats")
         P.correlation_matrix(exams, BREAST_FEATURES, ["site"]).write.mode("overwrite").parquet(f"{out_dir}/correlations")
     return summary.drop("position") if "position" in summary.columns else summary

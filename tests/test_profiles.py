@@ -10,7 +10,9 @@ import pandas as pd
 import pytest
 
 from siteforge import jobs
+from siteforge.operators import profile as P
 from siteforge.sources.tables import BREAST_FEATURES, PROSTATE_FEATURES
+from tests.compare import assert_same_rows
 
 
 def _clean(pdf: pd.DataFrame, cols) -> pd.DataFrame:
@@ -73,3 +75,12 @@ def test_pair_density_counts_complete_pairs(spark, data_root):
     assert set(zip(got.a, got.b)) == {(a, b) for i, a in enumerate(PROSTATE_FEATURES) for b in PROSTATE_FEATURES[i + 1:]}
     both = scans[["radius", "area"]].dropna()
     assert got[(got.a == "radius") & (got.b == "area")].rows.sum() == len(both)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_box_stats_from_described_quartiles(spark, data_root, folder):
+    exams = spark.read.parquet(os.path.join(data_root, folder, "breast_exams.parquet"))
+    summary = P.describe(exams, BREAST_FEATURES, by=["site"])
+    direct = P.box_stats(exams, BREAST_FEATURES, ["site"]).toPandas()
+    reused = P.box_stats(exams, BREAST_FEATURES, ["site"], quartiles=summary).toPandas()
+    assert_same_rows(reused, direct, name=f"box_stats@{folder}")
