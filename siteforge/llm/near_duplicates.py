@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,7 +122,7 @@ def _compare_blocks(size: int, percent: int):
     def compare(block: pa.Table) -> pa.Table:
         sides = []
         for apart in (True, False):
-            rows = block.filter(pa.compute.equal(block.column("apart"), apart))
+            rows = block.filter(pc.equal(block.column("apart"), apart))
             sets = [s for piece in pieces(iter(rows.to_batches()), "text") for s in shingle_sets(as_bytes(piece.column("text")), size)]
             sides.append((rows.column("node").to_pylist(), rows.column("component").to_pylist(), sets))
         (ids, components, sets), (other_ids, other_components, other_sets) = sides
