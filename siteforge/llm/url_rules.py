@@ -1,7 +1,8 @@
 """URL filtering: explicit host and path rules first, then association rules mined from the URLs that those rules settle.
 
-The explicit rules label a part of the URLs. FP-growth finds combinations of URL tokens that go with a label; combinations with
-enough support and confidence judge the rest, found through an inverted index from token to rule.
+The explicit rules label the URLs; one that they leave open counts as allowed, as a list of rules speaks for the whole web. FP-growth
+finds combinations of URL tokens that go with a label. Combinations with enough support and confidence judge the open URLs, found
+through an inverted index from token to rule.
 """
 
 from __future__ import annotations
@@ -73,8 +74,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     rule, verdict = matched_rule(F.col("host"), F.col("path"), rules)
     page = page.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"), url_tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens"))
     page = stored(page, "urls")
-    labelled, empty = page.where("verdict is not null"), "tokens array<string>, verdict string, confidence double, support double"
-    mined = mine_rules(labelled, min_support, min_confidence) if not labelled.isEmpty() else pages.sparkSession.createDataFrame([], empty)
+    mined = mine_rules(page.select("tokens", F.coalesce("verdict", F.lit(default)).alias("verdict")), min_support, min_confidence)
     mined = stored(mined.withColumn("rule_id", F.xxhash64("tokens", "verdict")), "mined-rules")
 
     # Only tokens that occur in a rule matter; pages that agree in them are judged once.
