@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from siteforge.llm.decontamination import find_contamination
 from siteforge.llm.language import fit_languages, identify_language
+from siteforge.llm.licenses import find_licenses
 from siteforge.llm.line_dedup import LineIndex
 from siteforge.llm.mixing import mix_sources
 from siteforge.llm.near_duplicates import near_duplicates
@@ -48,6 +49,12 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences whose notices every document holds, and the closeness of the best match."""
+    found = find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", F.col("notices.license").alias("licenses"), F.array_max("notices.dice").alias("dice"))
+
+
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow every page by its URL."""
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
