@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteforge.llm.store import stored
-from siteforge.llm.text import BLANKS, LOWER, as_bytes, pieces
+from siteforge.llm.text import BLANKS, LOWER, as_bytes, beside, pieces
 from siteforge.session import ship_package
 
 #: Keys that a filter shard is planned for, buckets of a shard and entries of a bucket.
@@ -183,12 +183,12 @@ class LineIndex:
     def clean(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Drop every line that at least ``min_docs`` counted documents hold.
 
-        Returns one row per input row: ``row`` (a struct of all its columns, so that no name can clash), ``kept_text``, ``n_lines`` before
+        Returns one row per input row: ``row`` (a struct of its other columns, so that no name can clash), ``kept_text``, ``n_lines`` before
         dropping and ``n_dropped``. Null and empty texts have one empty line and stay as they are.
         """
         small = self.shards * BUCKETS * SLOTS * 2 <= MAX_FILTER_BYTES
         filters = self.spark.sparkContext.broadcast([tuple(r) for r in self.filters.collect()]) if small else None
-        rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("print"))
+        rows = docs.select(beside(docs, text_col), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("print"))
         id_type = rows.schema["id"].dataType.simpleString()
         hits = rows.select("id", "print", "text").mapInArrow(_suspects(filters, self.shards), f"id {id_type}, print long, place int, key binary")
         gone = hits.join(self.counts.where(F.col("docs") >= self.min_docs).select("key"), "key")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteforge.llm.store import stored
-from siteforge.llm.text import PrefixHashes, as_bytes, pieces
+from siteforge.llm.text import PrefixHashes, as_bytes, beside, pieces
 from siteforge.session import ship_package
 
 #: Bytes of an anchor, window starts that are hashed at a time, and text that a sorting task gets.
@@ -189,12 +189,12 @@ def _count_heads(texts: DataFrame, length: int) -> DataFrame:
 def remove_repeated_text(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", most_stretches: int = MOST_STRETCHES) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also starts elsewhere, in any document or the same.
 
-    Returns one row per input row: ``row`` (a struct of all its columns, so that no name can clash), ``kept`` (the remaining bytes, which may cut a
+    Returns one row per input row: ``row`` (a struct of its other columns, so that no name can clash), ``kept`` (the remaining bytes, which may cut a
     character), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs). Repeats are judged on the input. All copies go, also those in
     repeated rows. Null and empty texts have no bytes; texts shorter than ``length`` stay as they are.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("print"))
+    rows = docs.select(beside(docs, text_col), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("print"))
     id_type = rows.schema["id"].dataType.simpleString()
     found = rows.select("id", "print", "text").mapInArrow(_find_stretches(length), f"id {id_type}, print long, start long, n long, anchor long, content long")
     found = stored(found, "stretches")

@@ -10,6 +10,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 BLANKS = b" \t\n\x0b\x0c\r"
 #: Lower-cases A-Z and leaves every other byte alone, so the bytes of longer code points stay as they are.
@@ -31,6 +33,11 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 <<
             start = stop
 
 
+def beside(docs: DataFrame, text_col: str) -> Column:
+    """All columns but the text as one struct, so that their names cannot clash with an operator's own."""
+    return F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != text_col)).alias("row")
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     """The texts as UTF-8; null counts as empty."""
     return pc.fill_null(column, "").cast(pa.large_binary()).to_pylist()

@@ -101,7 +101,7 @@ def test_mined_rule_blocks_urls_like_the_blocked_ones(spark):
     """Nine in ten URLs with the parameter are blocked by an explicit rule; the tenth follows."""
     urls = [f"http://a{k}.net/es/{k}?ad=1" for k in range(18)] + ["http://b.net/x?ad=2"] + [f"http://c{k}.org/y" for k in range(20)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    found = {r.page_id: r for r in url_rules.judge_urls(pages, RULES).collect()}
+    found = {r.page_id: r for r in url_rules.judge_urls(pages, RULES, min_support=0.1).collect()}
     assert (found[18].rule, found[18].verdict) == (None, "block") and found[18].confidence > 0.9
     assert all(found[k].verdict == "allow" for k in range(19, 39))
 
