@@ -26,8 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take lines that ten or more documents share out of every text."""
-    cleaned = LineIndex(spark, min_docs=10).add(docs).clean(docs).select("row.*", "kept_text")
-    return cleaned.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}).select(docs.columns)
+    cleaned = LineIndex(spark, min_docs=10).add(docs).clean(docs).select("row.*", F.col("kept_text").alias("text"))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
