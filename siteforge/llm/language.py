@@ -84,7 +84,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     """Learn the languages in ``lang_col`` from texts.
 
     At most about ``max_rows`` texts are used, as many of each language as there are or as its equal share allows; a hash of the text
-    chooses them. Rows with a null text or language and texts without a letter are left out. Without any row the model knows no language.
+    chooses them, and copies count once. Rows with a null text or language and texts without a letter are left out. Without any row the model knows no language.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -100,7 +100,8 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, n / len(languages) / counts[lang])))
         return place < share[F.col("lang")]
 
-    sample = rows.where(chosen(max_rows)).repartition(8, "text").persist()
+    # Copies of a text are chosen together, so only one of them counts; else a text in many copies would break the bound.
+    sample = rows.where(chosen(max_rows)).dropDuplicates(["text", "lang"]).repartition(8, "text").persist()
     grams = [r.grams for r in sample.where(chosen(landmarks)).mapInArrow(_landmark_grams, "grams array<int>").collect()]
     if not grams:
         grams = [r.grams for r in sample.limit(landmarks).mapInArrow(_landmark_grams, "grams array<int>").collect()]

@@ -81,7 +81,7 @@ class RuleEnsemble:
 def fit_rules(labelled: DataFrame, max_rows: int = 20_000, trees: int = 20, depth: int = 3, penalty: float = 0.0005, seed: int = 7) -> RuleEnsemble:
     """Fit an ensemble on rows with the ``STATISTICS`` and a 0/1 ``label``.
 
-    At most about ``max_rows`` rows are used, chosen by a hash of their statistics; null labels are left out. With one class only the score is
+    At most about ``max_rows`` rows are used, chosen by a hash of their statistics; equal rows count once and null labels are left out. With one class only the score is
     that class for every text, and without any label 0.5.
     """
     labelled = labelled.where("label in (0, 1)").select(*STATISTICS, F.col("label").cast("double").alias("label"))
@@ -89,7 +89,9 @@ def fit_rules(labelled: DataFrame, max_rows: int = 20_000, trees: int = 20, dept
     if len(classes) < 2:
         return RuleEnsemble({0.0: -50.0, 1.0: 50.0}[next(iter(classes))] if classes else 0.0, {})
     share = min(1.0, max_rows / sum(classes.values()))
-    rows = labelled.where(F.pmod(F.xxhash64(*STATISTICS), F.lit(1 << 20)) < share * (1 << 20)).withColumn("features", array_to_vector(F.array(*STATISTICS))).persist()
+    # Copies of a text are chosen together, so only one of them counts; else a text in many copies would break the bound.
+    rows = labelled.where(F.pmod(F.xxhash64(*STATISTICS), F.lit(1 << 20)) < share * (1 << 20)).distinct()
+    rows = rows.withColumn("features", array_to_vector(F.array(*STATISTICS))).persist()
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="0.5").fit(rows)
     rules = tree_paths(forest.toDebugString)
     if not rules:
