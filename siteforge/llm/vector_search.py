@@ -2,8 +2,8 @@
 
 A vector is cut into equal segments, of which only the mean and the deviation are kept. Two vectors with means m, n and
 deviations s, t in a segment of length L are at least ``L * ((m - n)**2 + (s - t)**2)`` apart (squared) there, which bounds
-their inner product from above. Few long segments are tried first, then more and shorter ones; what can still enter
-a query's best k is compared exactly.
+their inner product from above. Few long segments are tried first, then more and shorter ones; the queries and vectors that can
+still make a best-k pair are compared exactly, by matrix products.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from siteforge.session import ship_package
 
 #: Rows of a block of queries and of a block of candidates; a task compares one of each.
 QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 16384
+QUERIES_AT_ONCE = 512
 #: Numbers of segments, coarse to fine.
 LEVELS = (2, 8)
 #: Below this largest size of a product's sum, double arithmetic on whole numbers is exact.
@@ -48,32 +49,39 @@ def best_of_block(ids: np.ndarray, queries: np.ndarray, other_ids: np.ndarray, o
     largest = np.abs(queries).max(initial=0) * np.abs(others).max(initial=0) * max(1, queries.shape[1])
     if largest >= _EXACT:
         return _best_of_large(ids, queries, other_ids, others, k)
-    statistics = [(segment_statistics(queries, s), segment_statistics(others, s)) for s in LEVELS]
-    scores, found = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), np.int64)
+    levels = [(segment_statistics(queries, s), segment_statistics(others, s)) for s in LEVELS]
+    found = []
+    for at in range(0, len(ids), QUERIES_AT_ONCE):
+        rows = slice(at, at + QUERIES_AT_ONCE)
+        found += _scan(ids[rows], queries[rows], other_ids, others, [(a[rows], b) for a, b in levels], k)
+    return found
+
+
+def _scan(ids, queries, other_ids, others, levels, k):
+    scores, best = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), np.int64)
     start, step = 0, max(64, 2 * k)
     while start < len(others):
         # Vectors come by rising id, so a later one must beat the k-th score: a tie loses.
-        part = slice(start, start + step)
-        least = scores[:, -1]
-        coarse, fine = statistics[0], statistics[1]
-        q, v = np.nonzero(coarse[0] @ coarse[1][part].T > (least + 0.5)[:, None])
-        for a in range(0, len(q), 1 << 18):
-            x, y = q[a : a + (1 << 18)], v[a : a + (1 << 18)] + start
-            alive = (np.einsum("ij,ij->i", fine[0][x], fine[1][y]) > least[x] + 0.5) & (ids[x] != other_ids[y])
-            x, y = x[alive], y[alive]
-            exact = np.einsum("ij,ij->i", queries[x], others[y])
-            better = exact > scores[x, -1]
-            x, y, exact = x[better], y[better], exact[better]
-            if len(x):
-                touched, row = np.unique(x, return_inverse=True)
-                pool = (np.concatenate([np.repeat(np.arange(len(touched)), k), row]), np.concatenate([scores[touched].ravel(), exact]),
-                        np.concatenate([found[touched].ravel(), other_ids[y]]))
-                rank = np.lexsort((pool[2], -pool[1], pool[0]))
-                firsts = np.searchsorted(pool[0][rank], np.arange(len(touched)))[:, None] + np.arange(k)
-                scores[touched], found[touched] = pool[1][rank][firsts], pool[2][rank][firsts]
+        q, v = np.arange(len(ids)), np.arange(start, min(start + step, len(others)))
         start, step = start + step, min(2 * step, 4096)
+        for left, right in levels:
+            possible = left[q] @ right[v].T > scores[q, -1:] + 0.5
+            q, v = q[possible.any(axis=1)], v[possible.any(axis=0)]
+        exact = queries[q] @ others[v].T
+        row, column = np.nonzero(exact > scores[q, -1:])
+        new = ids[q[row]] != other_ids[v[column]]
+        row, column = row[new], column[new]
+        touched, place = np.unique(row, return_inverse=True)
+        if len(touched):
+            mine = q[touched]
+            owner = np.concatenate([np.repeat(np.arange(len(mine)), k), place])
+            score = np.concatenate([scores[mine].ravel(), exact[row, column]])
+            other = np.concatenate([best[mine].ravel(), other_ids[v[column]]])
+            order = np.lexsort((other, -score, owner))
+            firsts = order[np.searchsorted(owner[order], np.arange(len(mine)))[:, None] + np.arange(k)]
+            scores[mine], best[mine] = score[firsts], other[firsts]
     hits = np.isfinite(scores)
-    return list(zip(np.repeat(ids, hits.sum(axis=1)).tolist(), found[hits].tolist(), scores[hits].astype(np.int64).tolist()))
+    return list(zip(np.repeat(ids, hits.sum(axis=1)).tolist(), best[hits].tolist(), scores[hits].astype(np.int64).tolist()))
 
 
 def _best_of_large(ids, queries, other_ids, others, k):
