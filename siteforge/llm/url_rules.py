@@ -36,27 +36,31 @@ def matched_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> tu
 
 
 def url_tokens(url: Column, host: Column, path: Column) -> Column:
-    """Distinct tokens of a URL: scheme, every host suffix, path segments by place, and parameter names."""
+    """Distinct tokens of a URL: every host suffix, path segments by place, and parameter names."""
     labels = F.reverse(F.split(host, r"\."))
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat(F.lit("host="), F.array_join(F.reverse(F.slice(labels, 1, n)), ".")))
     segments = F.transform(F.split(path, "/"), lambda part, k: F.concat(F.lit("path"), k.cast("string"), F.lit("="), part))
     query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
     names = F.transform(F.split(query, "&"), lambda pair: F.concat(F.lit("param="), F.substring_index(pair, "=", 1)))
-    scheme = F.array(F.concat(F.lit("scheme="), F.lower(F.substring_index(url, "://", 1))))
-    return F.when(host != "", F.array_distinct(F.filter(F.concat(scheme, suffixes, segments, names), lambda t: ~t.endswith("=")))).otherwise(F.array().cast("array<string>"))
+    return F.when(host != "", F.array_distinct(F.filter(F.concat(suffixes, segments, names), lambda t: ~t.endswith("=")))).otherwise(F.array().cast("array<string>"))
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Token combinations that imply a verdict: ``tokens``, ``verdict``, ``confidence``, ``support``.
+def mine_rules(labelled: DataFrame, default: str, min_support: float, min_confidence: float) -> DataFrame:
+    """Token combinations that imply a verdict other than ``default``: ``tokens``, ``verdict``, ``confidence``, ``support``.
 
-    ``labelled`` has ``tokens`` and ``verdict``. A combination that is no surer than one of its single tokens' rules is kept too; the
-    surest one decides later.
+    ``labelled`` has ``tokens`` and ``verdict``. A rule is left out if it is no surer than the rule without one of its tokens, which
+    fits every URL that it fits.
     """
     items = labelled.select(F.array_append("tokens", F.concat(F.lit(LABEL), "verdict")).alias("items"))
     # Rare tokens cannot be part of a frequent combination, so FP-growth drops page numbers and the like at once.
     model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(items)
-    return (model.associationRules.where(F.col("consequent")[0].startswith(LABEL))
-            .select(F.col("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], len(LABEL) + 1, 99).alias("verdict"), "confidence", "support"))
+    rules = model.associationRules.where(F.col("consequent")[0].startswith(LABEL)).select(
+        F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], len(LABEL) + 1, 99).alias("verdict"), "confidence", "support")
+    rules = stored(rules.where(F.col("verdict") != default), "association-rules")
+    wider = rules.select(F.col("tokens").alias("fewer"), F.col("verdict").alias("same"), F.col("confidence").alias("sure"))
+    shorter = rules.select("tokens", "verdict", "confidence", F.explode("tokens").alias("token")).withColumn("fewer", F.array_remove("tokens", F.col("token")))
+    needless = shorter.join(wider, "fewer").where("verdict = same and sure >= confidence").select("tokens", "verdict").distinct()
+    return rules.join(needless, ["tokens", "verdict"], "left_anti")
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url", default: str = "allow",
@@ -64,8 +68,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     """Allow or block every URL.
 
     ``rules`` are pairs of a verdict (``allow`` or ``block``) and a host with a path, such as ``("block", "example.com/en/")``; the longest
-    fitting one decides. URLs without one get the verdict of the mined rule with the highest confidence, then support, then most
-    tokens; on a tie ``block`` wins. Without any, as for null URLs, it is ``default``. Returns ``page_id``, ``host``, ``path``, ``rule`` (the
+    fitting one decides. URLs without one get the verdict of the surest mined rule that fits, and ``default`` if none does, as for
+    null URLs. Returns ``page_id``, ``host``, ``path``, ``rule`` (the
     explicit rule or null), ``verdict`` and ``confidence`` (of the mined rule, else null), one row per input row; other columns are ignored.
     """
     page = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"))
@@ -74,7 +78,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     rule, verdict = matched_rule(F.col("host"), F.col("path"), rules)
     page = page.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"), url_tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens"))
     page = stored(page, "urls")
-    mined = mine_rules(page.select("tokens", F.coalesce("verdict", F.lit(default)).alias("verdict")), min_support, min_confidence)
+    mined = mine_rules(page.select("tokens", F.coalesce("verdict", F.lit(default)).alias("verdict")), default, min_support, min_confidence)
     mined = stored(mined.withColumn("rule_id", F.xxhash64("tokens", "verdict")), "mined-rules")
 
     # Only tokens that occur in a rule matter; pages that agree in them are judged once.
