@@ -61,8 +61,8 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _landmark_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in _batches(batches):
-        grams = [np.flatnonzero(row).astype(np.int32) for row in presence(as_bytes(piece.column("text")))]
-        yield pa.RecordBatch.from_arrays([pa.array(grams, pa.list_(pa.int32()))], ["grams"])
+        grams = [np.flatnonzero(row).astype(np.int32).tobytes() for row in presence(as_bytes(piece.column("text")))]
+        yield pa.RecordBatch.from_arrays([pa.array(grams, pa.binary())], ["grams"])
 
 
 def _moments(basis, languages: list[str]):
@@ -102,15 +102,14 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
     # Copies of a text are chosen together, so only one of them counts; else a text in many copies would break the bound.
     sample = rows.where(chosen(max_rows)).dropDuplicates(["text", "lang"]).repartition(8, "text").persist()
-    grams = [r.grams for r in sample.where(chosen(landmarks)).mapInArrow(_landmark_grams, "grams array<int>").collect()]
-    if not grams:
-        grams = [r.grams for r in sample.limit(landmarks).mapInArrow(_landmark_grams, "grams array<int>").collect()]
+    grams = sample.where(chosen(landmarks)).mapInArrow(_landmark_grams, "grams binary").collect()
+    grams = grams or sample.limit(landmarks).mapInArrow(_landmark_grams, "grams binary").collect()
     marks = np.zeros((len(grams), GRAMS), np.float32)
-    for row, held in zip(marks, grams):
+    for row, held in zip(marks, (np.frombuffer(g.grams, np.int32) for g in grams)):
         row[held] = len(held) ** -0.5
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     strong = values > 1e-6 * values[-1]
-    basis = (marks.T @ (vectors[:, strong] / np.sqrt(values[strong]))).astype(np.float32)
+    basis = marks.T @ (vectors[:, strong] / np.sqrt(values[strong])).astype(np.float32)
     parts = sample.mapInArrow(_moments(spark.sparkContext.broadcast(basis), languages), "moments binary").collect()
     total = sum(np.frombuffer(r.moments).reshape(basis.shape[1], -1) for r in parts)
     sample.unpersist()
