@@ -22,6 +22,8 @@ from siteforge.session import ship_package
 
 #: Hashed n-grams; texts of a batch.
 GRAMS, BATCH = 1 << 15, 256
+#: Partitions of the training sample; each sends one matrix to the driver.
+PARTS = 8
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 #: Letters count in lower case and bytes of non-ASCII characters as they are; all else is a blank.
@@ -101,7 +103,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         return place < share[F.col("lang")]
 
     # Copies of a text are chosen together, so only one of them counts; else a text in many copies would break the bound.
-    sample = rows.where(chosen(max_rows)).dropDuplicates(["text", "lang"]).repartition(8, "text").persist()
+    sample = rows.where(chosen(max_rows)).dropDuplicates(["text", "lang"]).repartition(PARTS).persist()
     grams = sample.where(chosen(landmarks)).mapInArrow(_landmark_grams, "grams binary").collect()
     grams = grams or sample.limit(landmarks).mapInArrow(_landmark_grams, "grams binary").collect()
     marks = np.zeros((len(grams), GRAMS), np.float32)
