@@ -322,7 +322,7 @@ def site_metrics(spark: SparkSession, d: str) -> DataFrame:
 # Models
 
 def fit_logistic(spark: SparkSession, d: str) -> DataFrame:
-    return EV.test_scores(_exams(spark, d), "logistic", SEED).select(*EV.KEEP, F.col("label").cast("int"), "score")
+    return EV.fit_logistic_saved(_exams(spark, d), fresh_dir(spark, "fit_logistic"), SEED).select(*EV.KEEP, F.col("label").cast("int"), "score")
 
 
 def fit_tree(spark: SparkSession, d: str) -> DataFrame:

@@ -7,12 +7,14 @@ descending score (``tp``, ``fp``) computed in value-range buckets so that no mod
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteforge.functions.columns import clean_double
 from siteforge.functions.ordering import ranked
-from siteforge.functions.small import join_small
+from siteforge.functions.small import collect_small
 
 METRIC_NAMES = ["accuracy", "precision", "recall", "f1", "auc", "mcc", "kappa"]
 
@@ -176,14 +178,24 @@ def pr_curve(scored: DataFrame, by=("model",)) -> DataFrame:
     return pts.unionByName(end)
 
 
-def approx_auc(scored: DataFrame, by=("model",), bins: int = 1 << 16) -> DataFrame:
-    """ROC area from scores binned into equal-width bins over each group's range; pairs sharing a bin count
-    half. The bin table is at most groups x bins rows, whatever the row count."""
-    rng = scored.groupBy(*by).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    d = join_small(scored, rng, list(by))
-    width = F.col("_hi") - F.col("_lo")
-    b = F.when(width > 0, F.least(F.floor((F.col("score") - F.col("_lo")) / width * bins), F.lit(bins - 1))).otherwise(0)
-    cells = d.groupBy(*by, b.alias("bin")).agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") != 1).alias("n"))
+def approx_auc(scored: DataFrame, by=("model",), bins: int = 2048) -> DataFrame:
+    """ROC area from binned scores; pairs sharing a bin count half.
+
+    Bin edges are score quantiles, so a far-off score cannot squeeze the others together, and a score that is an edge has a
+    bin of its own, so one that many rows share costs no accuracy. The bin table has at most 2 x bins rows a group."""
+    group = F.to_json(F.struct(*by))
+    cuts = F.percentile_approx("score", [i / bins for i in range(bins + 1)], 20 * bins)
+    edges = {r["group"]: np.unique(r["cuts"]) for r in collect_small(scored.groupBy(group.alias("group")).agg(cuts.alias("cuts")))}
+
+    @F.pandas_udf("int")
+    def bin_of(groups: pd.Series, scores: pd.Series) -> pd.Series:
+        out = np.zeros(len(scores), np.int32)
+        for name, rows in scores.groupby(groups).indices.items():
+            own = scores.to_numpy()[rows]
+            out[rows] = np.searchsorted(edges[name], own, "left") + np.searchsorted(edges[name], own, "right")
+        return pd.Series(out)
+
+    cells = scored.groupBy(*by, bin_of(group, F.col("score")).alias("bin")).agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") != 1).alias("n"))
     w = Window.partitionBy(*by).orderBy(F.col("bin").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = cells.withColumn("tp", F.sum("p").over(w))
     agg = cum.groupBy(*by).agg(

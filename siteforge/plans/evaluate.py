@@ -11,7 +11,7 @@ from siteforge.operators import metrics as M
 from siteforge.operators import models as ML
 from siteforge.operators import profile as P
 from siteforge.operators.split import kfold_assign, train_test_split
-from siteforge.plans.prepare import breast_matrix, matrix_keys
+from siteforge.plans.prepare import breast_matrix
 from siteforge.sources.tables import BREAST_FEATURES, BREAST_LABEL
 
 SITE_NET_WEIGHTS = {"site_1_net": 0.4, "site_2_net": 0.3, "site_3_net": 0.3}
@@ -55,8 +55,7 @@ def evaluate_site_ensemble(pred: DataFrame, out_dir: str | None = None) -> DataF
 
 def pooled_split(exams: DataFrame, seed=42) -> DataFrame:
     """The pooled training matrix with an exact 80/20 ``split`` column."""
-    matrix = breast_matrix(exams)
-    return train_test_split(matrix, matrix_keys(), seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
+    return breast_matrix(train_test_split(exams, exams.columns, seed=seed), keep=["split"]).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_and_score(kind: str, train: DataFrame, test: DataFrame, features=BREAST_FEATURES, seed=42, preset: str = "depth6") -> DataFrame:
@@ -85,6 +84,15 @@ def test_scores(exams: DataFrame, kind: str, seed=42, preset: str = "depth6") ->
     return fit_and_score(kind, train, test, seed=seed, preset=preset)
 
 
+def fit_logistic_saved(exams: DataFrame, out_dir: str, seed=42) -> DataFrame:
+    """Fit the logistic model on the pooled training rows, save it under ``out_dir``/model and the test scores beside it."""
+    rows = pooled_split(exams, seed)
+    model = ML.fit_logistic(rows.filter(F.col("split") == "train"), BREAST_FEATURES)
+    model.write().save(f"{out_dir}/model")
+    ML.score_with(model, rows.filter(F.col("split") == "test"), BREAST_FEATURES, KEEP).write.parquet(f"{out_dir}/test_scores")
+    return exams.sparkSession.read.parquet(f"{out_dir}/test_scores")
+
+
 def threshold_metrics(scores: DataFrame, by) -> DataFrame:
     """Accuracy, precision, recall, f1 at 0.5 and AUC per group of a score table."""
     scored = scores.select(*by, F.col("label").cast("long").alias("label"), F.col("score"))
@@ -141,8 +149,7 @@ def _member_scores(test: DataFrame, train: DataFrame, seed) -> DataFrame:
 def cross_validate_logistic(exams: DataFrame, folds: int = 5, seed=42, out_dir: str | None = None) -> DataFrame:
     """Per fold: fit on the other folds, tune the threshold on the held-out fold, seven metrics; report the
     mean and population deviation over folds."""
-    matrix = breast_matrix(exams)
-    rows = kfold_assign(matrix, matrix_keys(), k=folds, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = breast_matrix(kfold_assign(exams, exams.columns, k=folds, seed=seed), keep=["fold"]).persist(StorageLevel.MEMORY_AND_DISK)
     held_out = None
     for f in range(folds):
         train, held = rows.filter(F.col("fold") != f), rows.filter(F.col("fold") == f)

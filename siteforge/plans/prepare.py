@@ -35,20 +35,18 @@ from siteforge.sources.tables import (
 from siteforge.sources.writers import write_delimited, write_splits
 
 
-def breast_matrix(exams: DataFrame, features=BREAST_FEATURES, label: str = BREAST_LABEL, by=("site",)) -> DataFrame:
+def breast_matrix(exams: DataFrame, features=BREAST_FEATURES, label: str = BREAST_LABEL, by=("site",), keep=()) -> DataFrame:
     """Training matrix: per site standardised features (population deviation over non-null, non-NaN values,
     0 for constant or empty columns), gaps then 0, and a 0/1 label (1 only for exactly 'M'). The label is
-    never scaled; one output row per input row."""
+    never scaled; one output row per input row. Columns in ``keep`` pass through.
+
+    Splits and folds are drawn on the stored exams and kept: the last digits of scaled values depend on the order of
+    summation, so a draw on them would change with the partitioning."""
     picked = select_existing(exams, features, label)
     present = [c for c in features if c in picked.columns]
-    base = exams.select("id", "site", "recorded_at", *present, label)
+    base = exams.select("id", "site", "recorded_at", *keep, *present, label)
     scaled = standardize(base, present, by=by, fill_missing=0.0)
-    return scaled.select("id", "site", "recorded_at", *present, binarize(scaled, label).alias("label"))
-
-
-def matrix_keys(features=BREAST_FEATURES) -> list[str]:
-    """Columns that identify a matrix row by content (exact repeats share them)."""
-    return ["id", "site", "recorded_at", "label"] + list(features)
+    return scaled.select("id", "site", "recorded_at", *keep, *present, binarize(scaled, label).alias("label"))
 
 
 def prepare_prostate_basic(scans: DataFrame, seed=42, out_dir: str | None = None) -> DataFrame:
@@ -109,40 +107,41 @@ def prepare_breast_single(exams: DataFrame, seed=42, k: int = 10, out_dir: str |
     """Pooled: drop gaps, standardise the fifteen measurements, keep the k best by ANOVA F (later column wins
     ties), split 80/20 per input row; long output (row, kept feature, standardised value)."""
     rows = drop_missing(nan_to_null(exams))
+    rows = train_test_split(rows, rows.columns, seed=seed)
     rows = rows.withColumn("label", binarize(rows, BREAST_LABEL))
     scaled = standardize(rows, BREAST_FEATURES)
     scores = anova_select(scaled, BREAST_FEATURES, "label", k=k)
     kept = sorted((r["position"], r["feature"]) for r in scores.filter("kept").collect())
     names = [f for _, f in kept]
-    split = train_test_split(scaled, scaled.columns, seed=seed)
-    wide = split.select("id", "recorded_at", "split", "label", *names)
+    wide = scaled.select("id", "recorded_at", "split", "label", *names)
     long = to_long(wide, ["id", "recorded_at", "split", "label"], names, drop_missing=False)
     out = long.select("id", "recorded_at", "split", F.col("position").cast("int"), "feature", "value", F.col("label").cast("int"))
     if out_dir:
         spark = exams.sparkSession
         spark.createDataFrame(list(enumerate(names)), "position int, feature string").write.mode("overwrite").parquet(f"{out_dir}/features")
-        write_splits(split.select("id", "recorded_at", "split", *names, "label"), f"{out_dir}/splits", ["id", "recorded_at"], names, ["label"],
+        write_splits(scaled.select("id", "recorded_at", "split", *names, "label"), f"{out_dir}/splits", ["id", "recorded_at"], names, ["label"],
                      by=["split"])
     return out
 
 
 def prepare_lung_categorical(surveys: DataFrame, seed=42, k: int = 10, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Drop gaps, dedup, IQR filter on the numeric answers, one-hot gender, scale every feature, keep the forest's
-    k most important features, split 80/20. Returns (split rows, PCA scores on the kept features)."""
+    k most important features, split 80/20. Returns (split rows, PCA scores on the kept features); ``row``, a digest of the
+    survey's answers, joins the two."""
     from siteforge.operators.features import one_hot, pca
     from siteforge.operators.selection import forest_importance
 
     rows = drop_duplicates(drop_missing(strip_column_names(surveys)))
     rows = iqr_filter(rows, LUNG_NUMERIC)
+    rows = train_test_split(rows, rows.columns, seed=seed).withColumn("row", F.md5(F.to_json(F.struct(*rows.columns))))
     rows = rows.withColumn("label", binarize(rows, LUNG_LABEL, ("YES",))).drop(LUNG_LABEL)
     rows = one_hot(rows, ["gender"])
-    feats = [c for c in rows.columns if c != "label"]
+    feats = [c for c in rows.columns if c not in ("label", "split", "row")]
     scaled = standardize(rows, feats)
     ranked = forest_importance(scaled, feats, "label", seed=seed)
     top = [r["feature"] for r in ranked.orderBy("rank").limit(k).collect()]
-    split = train_test_split(scaled, scaled.columns, seed=seed).select("split", *top, "label")
-    keyed = split.withColumn("row", F.monotonically_increasing_id())
-    scores, variance = pca(keyed, top, 2, "row")
+    split = scaled.select("row", "split", *top, "label")
+    scores, variance = pca(split, top, 2, "row")
     if out_dir:
         split.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
         scores.write.mode("overwrite").parquet(f"{out_dir}/pca")
