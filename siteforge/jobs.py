@@ -23,6 +23,7 @@ from siteforge.operators.neighbors import knn_join as knn, smote as smote_rows
 from siteforge.operators.sketches import approx_distinct, approx_feature_quantiles as sketch_quantiles
 from siteforge.plans import evaluate as EV
 from siteforge.plans import intake as IN
+from siteforge.plans import patients as PT
 from siteforge.plans import prepare as PP
 from siteforge.session import fresh_dir
 from siteforge.sources.tables import (
@@ -319,6 +320,16 @@ def site_metrics(spark: SparkSession, d: str) -> DataFrame:
     return EV.site_metrics(_exams(spark, d), [r["value"] for r in last])
 
 
+# Patients
+
+def prepare_hospital_cancer_risk(spark: SparkSession, d: str) -> DataFrame:
+    return PT.hospital_cancer_risk(read_table(spark, d, "admissions"), read_table(spark, d, "diagnoses_icd"), SEED, fresh_dir(spark, "hospital_cancer_risk"))
+
+
+def score_current_patients(spark: SparkSession, d: str) -> DataFrame:
+    return PT.score_current_patients(_exams(spark, d), _updates(spark, d))
+
+
 # Models
 
 def fit_logistic(spark: SparkSession, d: str) -> DataFrame:

@@ -62,11 +62,12 @@ def scaling_stats(df: DataFrame, features, by=()) -> DataFrame:
     return df.groupBy(*by).agg(*aggs)
 
 
-def standardize(df: DataFrame, features, by=(), fill_missing=None) -> DataFrame:
+def standardize(df: DataFrame, features, by=(), fill_missing=None, fitted: DataFrame | None = None) -> DataFrame:
     """(x - mean)/population deviation per group; a zero deviation gives 0.0. Null and NaN stay null unless
-    ``fill_missing`` gives a value for them (0.0 is the group mean after scaling). Other columns pass."""
+    ``fill_missing`` gives a value for them (0.0 is the group mean after scaling). Other columns pass.
+    Means and deviations are those of ``fitted``, by default of ``df`` itself."""
     by = list(by)
-    stats = scaling_stats(df, features, by)
+    stats = scaling_stats(df if fitted is None else fitted, features, by)
     if by:
         joined = join_small(df, stats, by)
         m = {f: F.col(f"_m{i}") for i, f in enumerate(features)}
