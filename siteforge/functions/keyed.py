@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 TWO_POW_52 = float(2**52)
 NULL_TOKEN = "\\N"
@@ -23,6 +24,11 @@ def _key_part(c) -> Column:
     return F.coalesce(col.cast("string"), F.lit(NULL_TOKEN))
 
 
+def zone_free(df: DataFrame, columns) -> list[Column]:
+    """The columns as keys that read the same in every session time zone: points in time as microseconds."""
+    return [F.unix_micros(c) if isinstance(df.schema[c].dataType, TimestampType) else F.col(c) for c in columns]
+
+
 def keyed_uniform(seed, purpose: str, *keys) -> Column:
     """A uniform draw in (0, 1) determined by the seed, the purpose text and the key columns."""
     parts = [F.lit(str(seed)), F.lit(purpose)] + [_key_part(k) for k in keys]

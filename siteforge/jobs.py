@@ -18,7 +18,7 @@ from siteforge.operators import parameters as PR
 from siteforge.operators import profile as P
 from siteforge.operators import selection as S
 from siteforge.operators import split as SP
-from siteforge.operators.federated import score_linear, site_train as train_sites, train_rounds
+from siteforge.operators.federated import site_train as train_sites, train_rounds
 from siteforge.operators.neighbors import knn_join as knn, smote as smote_rows
 from siteforge.operators.sketches import approx_distinct, approx_feature_quantiles as sketch_quantiles
 from siteforge.plans import evaluate as EV

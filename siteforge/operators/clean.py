@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siteforge.functions.columns import clean_double, is_floating, missing, require_columns, to_long
+from siteforge.functions.columns import clean_double, missing, require_columns, to_long
 from siteforge.functions.quantiles import exact_quantiles
 from siteforge.functions.small import collect_small
 

@@ -12,12 +12,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteforge.functions.keyed import keyed_uniform
+from siteforge.functions.keyed import keyed_uniform, zone_free
 from siteforge.functions.ordering import ranked
 
 
 def _positions(df: DataFrame, keys, seed, purpose: str, by=(), extra=()) -> DataFrame:
-    u = keyed_uniform(seed, purpose, *extra, *keys)
+    u = keyed_uniform(seed, purpose, *extra, *zone_free(df, keys))
     cols = df.columns
     r = ranked(df.withColumn("_u", u), list(by), "_u")
     return r.select(*cols, "pos", "group_rows")

@@ -44,8 +44,9 @@ def evaluate_site_ensemble(pred: DataFrame, out_dir: str | None = None) -> DataF
     m = M.seven_metrics_at_best(scored)
     out = metrics_long(m, M.METRIC_NAMES + ["threshold", "rows"])
     if out_dir:
-        t = m.select("threshold").first()[0]
-        counts = M.confusion_counts(scored.withColumn("_all", F.lit(0)), ["_all"], t if t is not None else 0.5)
+        best = m.select("threshold").first()
+        threshold = best[0] if best and best[0] is not None else 0.5
+        counts = M.confusion_counts(scored.withColumn("_all", F.lit(0)), ["_all"], threshold)
         counts.drop("_all").write.mode("overwrite").parquet(f"{out_dir}/confusion")
         M.classification_report(counts, ["_all"]).drop("_all").write.mode("overwrite").parquet(f"{out_dir}/report")
         M.roc_curve(scored.withColumn("_all", F.lit(0)), ["_all"]).drop("_all").write.mode("overwrite").parquet(f"{out_dir}/roc")

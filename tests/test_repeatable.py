@@ -86,3 +86,14 @@ def test_text_round_trip_keeps_blanks_and_microseconds(spark, tmp_path):
     back = read_delimited(spark, path, rows.schema)
     assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
     assert back.where(F.col("t").isNotNull()).count() == 1
+
+
+def test_splits_are_the_same_in_every_time_zone(spark, exams):
+    rows = exams.select("id", "recorded_at")
+    once = members(evaluate.train_test_split(rows, rows.columns), "id", "split")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        assert once == members(evaluate.train_test_split(rows, rows.columns), "id", "split")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
