@@ -117,14 +117,14 @@ def test_smote_balances_and_interpolates(spark):
     assert one == 20
 
 
-@pytest.mark.parametrize("grid_dims", [1, 2, 3])
-def test_knn_matches_brute_force(spark, grid_dims):
+@pytest.mark.parametrize("leaf_rows", [20, 100, 4096])
+def test_knn_matches_brute_force(spark, leaf_rows):
     rng = np.random.default_rng(7)
     pts = np.round(rng.normal(size=(300, 3)) * [1, 10, 100], 1)
     pts[5] = pts[6]
     pts[7] = pts[6] * 40  # a far outlier
     df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)], "id bigint, a double, b double, c double")
-    got = knn_join(df, "id", ["a", "b", "c"], k=5, grid_dims=grid_dims).toPandas().sort_values(["id", "rank"])
+    got = knn_join(df, "id", ["a", "b", "c"], k=5, leaf_rows=leaf_rows).toPandas().sort_values(["id", "rank"])
     assert len(got) == 300 * 5
     for i in range(len(pts)):
         d = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
