@@ -21,6 +21,7 @@ from siteforge.operators import split as SP
 from siteforge.operators.federated import site_train as train_sites, train_rounds
 from siteforge.operators.neighbors import knn_join as knn, smote as smote_rows
 from siteforge.operators.sketches import approx_distinct, approx_feature_quantiles as sketch_quantiles
+from siteforge.plans import balance as B
 from siteforge.plans import evaluate as EV
 from siteforge.plans import intake as IN
 from siteforge.plans import patients as PT
@@ -37,6 +38,7 @@ from siteforge.sources.tables import (
     read_table,
 )
 from siteforge.sources import writers as W
+from siteforge.streaming.exams import current_table, merge_batch
 
 SEED = 42
 
@@ -210,14 +212,11 @@ def sentinel_to_null(spark: SparkSession, d: str) -> DataFrame:
 
 # Intake and validation
 
-def latest_exam_per_patient(spark: SparkSession, d: str) -> DataFrame:
-    exams = _exams(spark, d)
-    out = fresh_dir(spark, "latest_exam_per_patient")
-    current, seen = IN.latest_state(exams.limit(0))
-    current, seen = IN.merge_exams(current, seen, exams)
-    current.write.mode("overwrite").parquet(f"{out}/current")
-    seen.write.mode("overwrite").parquet(f"{out}/seen")
-    return IN.with_versions(spark.read.parquet(f"{out}/current"), spark.read.parquet(f"{out}/seen"))
+def latest_exam_per_patient(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
+    """Every patient's latest exam. With the ``run_dir`` of earlier runs, the exams are merged into the table kept there."""
+    table = run_dir or fresh_dir(spark, "latest_exam_per_patient")
+    merge_batch(table, _exams(spark, d))
+    return current_table(spark, table)
 
 
 def quarantine_exams(spark: SparkSession, d: str) -> DataFrame:
@@ -279,6 +278,10 @@ def prepare_breast_single(spark: SparkSession, d: str) -> DataFrame:
     return PP.prepare_breast_single(_exams(spark, d), SEED, out_dir=fresh_dir(spark, "prepare_breast_single"))
 
 
+def prepare_breast_balanced_sites(spark: SparkSession, d: str) -> DataFrame:
+    return B.balanced_sites(_exams(spark, d), fresh_dir(spark, "prepare_breast_balanced_sites"), SEED)
+
+
 def prepare_matrix_training(spark: SparkSession, d: str) -> DataFrame:
     return PP.breast_matrix(_exams(spark, d))
 
@@ -289,19 +292,21 @@ def pool_sites(spark: SparkSession, d: str) -> DataFrame:
 
 # Multi-site training
 
-def _rounds(spark, d, name, noise=None):
-    out = fresh_dir(spark, name)
+def _rounds(spark, d, name, noise=None, run_dir=None):
+    out = run_dir or fresh_dir(spark, name)
     shared, history = train_rounds(PP.breast_matrix(_exams(spark, d)), BREAST_FEATURES, out, noise_scale=noise, seed=SEED)
     return shared, history
 
 
-def federated_logistic_rounds(spark: SparkSession, d: str) -> DataFrame:
-    shared, _ = _rounds(spark, d, "federated_logistic_rounds")
+def federated_logistic_rounds(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
+    """Shared parameters of ten rounds. A run that was stopped goes on when given its ``run_dir`` again."""
+    shared, _ = _rounds(spark, d, "federated_logistic_rounds", run_dir=run_dir)
     return shared.select("round", "param", F.col("value"))
 
 
-def federated_noisy_average_rounds(spark: SparkSession, d: str) -> DataFrame:
-    shared, _ = _rounds(spark, d, "federated_noisy_average_rounds", noise=0.1)
+def federated_noisy_average_rounds(spark: SparkSession, d: str, run_dir: str | None = None) -> DataFrame:
+    """As ``federated_logistic_rounds``, with Laplace noise on every average."""
+    shared, _ = _rounds(spark, d, "federated_noisy_average_rounds", noise=0.1, run_dir=run_dir)
     return shared.select("round", "param", "mean_value", "value")
 
 
@@ -310,6 +315,10 @@ def training_history(spark: SparkSession, d: str) -> DataFrame:
     return history.select("round", "site", "loss", "accuracy", "precision", "recall", "f1", F.lit(0.1).alias("lr"))
 
 
+def compare_privacy_settings(spark: SparkSession, d: str) -> DataFrame:
+    return EV.compare_privacy_settings(_exams(spark, d), fresh_dir(spark, "compare_privacy_settings"), seed=SEED)
+
+
 def site_train(spark: SparkSession, d: str) -> DataFrame:
     return train_sites(PP.breast_matrix(_exams(spark, d)), BREAST_FEATURES)
 
@@ -363,6 +372,10 @@ def soft_vote(spark: SparkSession, d: str) -> DataFrame:
     return EV.soft_vote(_exams(spark, d), SEED, fresh_dir(spark, "soft_vote"))
 
 
+def train_voting_model(spark: SparkSession, d: str) -> DataFrame:
+    return B.voting_model(_exams(spark, d), fresh_dir(spark, "train_voting_model"), SEED)
+
+
 def cross_validate_logistic(spark: SparkSession, d: str) -> DataFrame:
     return EV.cross_validate_logistic(_exams(spark, d), 5, SEED, fresh_dir(spark, "cross_validate_logistic"))
 

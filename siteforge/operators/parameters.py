@@ -64,12 +64,16 @@ def upload_validation(updates: DataFrame) -> DataFrame:
 
 
 def check_shapes(rows: DataFrame) -> None:
-    """Fail when a run's layers do not have one consistent shape: every layer must hold idx 0..max."""
-    bad = (
-        rows.groupBy("run_id", "layer")
-        .agg(F.count_distinct("idx").alias("n"), F.min("idx").alias("lo"), F.max("idx").alias("hi"))
-        .filter((F.col("lo") != 0) | (F.col("n") != F.col("hi") + 1))
-    )
+    """Fail when a run's layers do not have one consistent shape.
+
+    Every layer must hold idx 0..max over the run. A single short upload was cut off on its way; a site that sends the same shorter
+    layer every time, at least twice, has another model than the others."""
+    gaps = rows.groupBy("run_id", "layer").agg(F.count_distinct("idx").alias("n"), F.min("idx").alias("lo"), F.max("idx").alias("hi"))
+    sent = rows.groupBy(*UPLOAD, "layer").agg(F.max("idx").alias("size"))
+    sites = sent.groupBy("run_id", "layer", "site").agg(F.count(F.lit(1)).alias("times"), F.min("size").alias("least"), F.max("size").alias("most"))
+    steady = sites.filter((F.col("times") > 1) & (F.col("least") == F.col("most"))).groupBy("run_id", "layer").agg(F.min("most").alias("shortest"))
+    bad = gaps.join(steady, ["run_id", "layer"], "left").filter(
+        (F.col("lo") != 0) | (F.col("n") != F.col("hi") + 1) | (F.col("shortest") < F.col("hi")))
     found = collect_small(bad.limit(20), 20)
     if found:
         raise ValueError(f"uploads disagree on parameter shapes: {[(r.run_id, r.layer) for r in found]}")

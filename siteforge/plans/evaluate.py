@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteforge.functions.small import join_small
+from siteforge.operators.clean import eligible_sites
+from siteforge.operators.federated import score_linear, sigmoid, taking_sites, train_rounds
 from siteforge.operators import metrics as M
 from siteforge.operators import models as ML
 from siteforge.operators import profile as P
-from siteforge.operators.split import kfold_assign, train_test_split
+from siteforge.operators.split import kfold_assign, train_test_split, validation_split
 from siteforge.plans.prepare import breast_matrix
 from siteforge.sources.tables import BREAST_FEATURES, BREAST_LABEL
 
@@ -120,7 +122,7 @@ def soft_vote(exams: DataFrame, seed=42, out_dir: str | None = None) -> DataFram
     rows = pooled_split(exams, seed)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
     members = ["s_logistic", "s_forest", "s_boosted", "s_network"]
-    out = _member_scores(test, train, seed)
+    out = member_scores(test, train, seed)
     vote = sum((F.col(m) for m in members), F.lit(0.0)) / len(members)
     result = out.select(*KEEP, F.col("label").cast("int").alias("label"), vote.alias("score"))
     result = result.withColumn("predicted", F.when(F.col("score") > 0.5, F.lit(1)).otherwise(F.lit(0)).cast("int"))
@@ -129,18 +131,18 @@ def soft_vote(exams: DataFrame, seed=42, out_dir: str | None = None) -> DataFram
     return result
 
 
-def _member_scores(test: DataFrame, train: DataFrame, seed) -> DataFrame:
+def member_scores(test: DataFrame, train: DataFrame, seed, features=BREAST_FEATURES) -> DataFrame:
     """Test rows with one probability column per vote member, computed on the same rows in one pass."""
     from siteforge.operators.network import fit_network_mllib
     from pyspark.ml.functions import vector_to_array
 
     models = {
-        "s_logistic": ML.fit_logistic(train, BREAST_FEATURES),
-        "s_forest": ML.fit_forest(train, BREAST_FEATURES, seed=seed),
-        "s_boosted": ML.fit_boosted(train, BREAST_FEATURES, preset="depth6", seed=seed),
-        "s_network": fit_network_mllib(train, BREAST_FEATURES, hidden=(128, 64, 32), seed=seed),
+        "s_logistic": ML.fit_logistic(train, features),
+        "s_forest": ML.fit_forest(train, features, seed=seed),
+        "s_boosted": ML.fit_boosted(train, features, preset="depth6", seed=seed),
+        "s_network": fit_network_mllib(train, features, hidden=(128, 64, 32), seed=seed),
     }
-    data = ML.assemble(test, BREAST_FEATURES)
+    data = ML.assemble(test, features)
     for name, model in models.items():
         model.setProbabilityCol(f"_p_{name}").setPredictionCol(f"_pred_{name}").setRawPredictionCol(f"_raw_{name}")
         data = model.transform(data).withColumn(name, vector_to_array(f"_p_{name}")[1])
@@ -174,9 +176,6 @@ def summarize_folds(per_fold: DataFrame, out_dir: str | None = None) -> DataFram
 
 def site_metrics(exams: DataFrame, weights) -> DataFrame:
     """Each taking site's rows scored with one linear model; metrics at the site's own F1-best threshold."""
-    from siteforge.operators.clean import eligible_sites
-    from siteforge.operators.federated import score_linear
-
     matrix = breast_matrix(exams)
     taking = eligible_sites(matrix).select("site")
     rows = join_small(matrix, taking, "site", "left_semi")
@@ -197,3 +196,34 @@ def profile_exam_sites(exams: DataFrame, out_dir: str | None = None) -> DataFram
         P.box_stats(exams, BREAST_FEATURES, ["site"], quartiles=summary).write.mode("overwrite").parquet(f"{out_dir}/box_stats")
         P.correlation_matrix(exams, BREAST_FEATURES, ["site"]).write.mode("overwrite").parquet(f"{out_dir}/correlations")
     return summary.drop("position") if "position" in summary.columns else summary
+
+
+PRIVACY_SETTINGS = {"none": (None, None), "average": (0.1, None), "both": (0.1, 0.1)}
+
+
+def compare_privacy_settings(exams: DataFrame, out_dir: str, rounds: int = 10, seed=42) -> DataFrame:
+    """Train the federated logistic model without noise, with noise on every average, and with noise on the gradients too; grade
+    each round's shared parameters on the same held-out fifth of every site.
+
+    ``out_dir`` receives the matrix with its ``split`` and, per setting, the run's tables."""
+    spark = exams.sparkSession
+    drawn = validation_split(exams, exams.columns, seed=seed)
+    matrix = breast_matrix(drawn, keep=["split"])
+    join_small(matrix, eligible_sites(matrix).select("site"), "site", "left_semi").write.parquet(f"{out_dir}/matrix")
+    matrix = spark.read.parquet(f"{out_dir}/matrix")
+    sites = taking_sites(matrix)
+    models = []
+    for setting, (average_noise, gradient_noise) in PRIVACY_SETTINGS.items():
+        shared, _ = train_rounds(matrix.filter("split = 'train'"), BREAST_FEATURES, f"{out_dir}/{setting}", rounds, noise_scale=average_noise,
+                                 gradient_noise=gradient_noise, seed=seed, with_history=False, sites=sites)
+        weights = {}
+        for r in shared.collect():
+            weights.setdefault(r["round"], {})[r["param"]] = r["value"]
+        models += [(setting, rnd, [w[j] for j in range(len(w))]) for rnd, w in sorted(weights.items())]
+    table = F.array(*[F.struct(F.lit(s).alias("setting"), F.lit(r).alias("round"), F.array(*[F.lit(v) for v in w]).alias("w")) for s, r, w in models])
+    held = matrix.filter("split = 'validation'").select("label", *BREAST_FEATURES, F.explode(table).alias("m"))
+    margin = F.col("m.w")[len(BREAST_FEATURES)]
+    for j, f in enumerate(BREAST_FEATURES):
+        margin = margin + F.col("m.w")[j] * F.col(f)
+    scores = held.select("m.setting", "m.round", "label", sigmoid(margin).alias("score"))
+    return threshold_metrics(scores, ["setting", "round"]).select("setting", "round", "rows", "accuracy", "precision", "recall", "f1", "auc")
