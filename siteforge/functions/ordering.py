@@ -1,48 +1,44 @@
 """Ranks and running sums over very large groups.
 
 A window partitioned by model or site runs each group in one task, and one site may hold a third of all rows.
-Instead, rows are cut into value-range buckets inside their group; a window runs inside each bucket, and
-offsets from a small per-bucket count table (broadcast after a size check) turn bucket-local results into
-group-wide ones. Each group gets about one bucket per ``rows_per_bucket`` rows (at most ``buckets``), so the
-work per task is bounded for a large group and many small groups do not make a large offset table.
+Groups of more than ``rows_per_bucket`` rows are therefore cut into value ranges that hold about equally many rows: between
+quantiles of the values, however skewed these are. A window runs inside each range, and offsets from a small table
+of range totals (broadcast after a size check) turn its results into group-wide ones. Only rows of equal value have to share a task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteforge.functions.small import join_small
+from siteforge.functions.small import join_small, materialize_small
 
-DEFAULT_BUCKETS = 1024
 ROWS_PER_BUCKET = 500_000
+QUANTILES = 256
 
 
-def ranked(df: DataFrame, keys, order_col: str, sums=(), descending: bool = False, tiebreak=(), buckets: int = DEFAULT_BUCKETS,
-           pos_col: str = "pos", total_col: str = "group_rows", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def ranked(df: DataFrame, keys, order_col: str, sums=(), descending: bool = False, tiebreak=(), pos_col: str = "pos",
+           total_col: str = "group_rows", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add a 0-based position by ``order_col`` within each group, inclusive running sums ``cum_<c>`` of
     ``sums``, group totals ``total_<c>`` and the group's row count."""
-    keys = list(keys)
+    keys, sums = list(keys), list(sums)
     if not keys:
-        out = ranked(df.withColumn("_all", F.lit(0)), ["_all"], order_col, sums, descending, tiebreak, buckets, pos_col, total_col,
-                     rows_per_bucket)
-        return out.drop("_all")
-    sums = list(sums)
-    x = F.col(order_col).cast("double")
-    rng = df.groupBy(*keys).agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"), F.count(F.lit(1)).alias("_n"))
-    nb = F.least(F.lit(buckets), F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))).cast("long")
-    rng = rng.select(*keys, "_lo", "_hi", nb.alias("_nb"))
-    d = join_small(df, rng, keys)
-    width = F.col("_hi") - F.col("_lo")
-    # nulls go to the first bucket, where an ascending window puts them (and the last when descending)
-    b = F.when(x.isNotNull() & (width > 0), F.least(F.floor((x - F.col("_lo")) / width * F.col("_nb")), F.col("_nb") - 1)).otherwise(F.lit(0))
-    if descending:
-        b = F.col("_nb") - 1 - b
-    d = d.withColumn("_b", b.cast("int")).drop("_lo", "_hi", "_nb")
-    tot = d.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_t_rows"), *[F.sum(c).alias(f"_t_{c}") for c in sums])
+        return ranked(df.withColumn("_all", F.lit(0)), ["_all"], order_col, sums, descending, tiebreak, pos_col, total_col, rows_per_bucket).drop("_all")
+    order = [F.col(order_col).desc() if descending else F.col(order_col).asc(), *[F.col(t) for t in tiebreak]]
+    large, found = materialize_small(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > rows_per_bucket))
+    if not found:
+        whole = Window.partitionBy(*keys)
+        upto = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.select("*", (F.row_number().over(upto) - 1).cast("long").alias(pos_col), F.count(F.lit(1)).over(whole).alias(total_col),
+                         *[F.sum(c).over(upto).alias(f"cum_{c}") for c in sums], *[F.sum(c).over(whole).alias(f"total_{c}") for c in sums])
+
+    bucket = _value_range(F.col(order_col).cast("double"))
+    d = join_small(df, _edges(df, large, keys, order_col, rows_per_bucket), keys, "left")
+    d = d.withColumn("_b", -bucket if descending else bucket).drop("_edges", "_parts")
+    totals = d.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_t_rows"), *[F.sum(c).alias(f"_t_{c}") for c in sums])
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
-    off = tot.select(
+    offsets = totals.select(
         *keys,
         "_b",
         F.coalesce(F.sum("_t_rows").over(before), F.lit(0)).alias("_o_rows"),
@@ -50,14 +46,28 @@ def ranked(df: DataFrame, keys, order_col: str, sums=(), descending: bool = Fals
         *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums],
         *[F.sum(f"_t_{c}").over(whole).alias(f"total_{c}") for c in sums],
     )
-    d = join_small(d, off, keys + ["_b"])
-    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    inside = Window.partitionBy(*keys, "_b").orderBy(order, *[F.col(t) for t in tiebreak]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = d.select(
-        *[F.col(c) for c in df.columns],
+    d = join_small(d, offsets, keys + ["_b"])
+    inside = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return d.select(
+        *df.columns,
         (F.col("_o_rows") + F.row_number().over(inside) - 1).alias(pos_col),
-        F.col(total_col),
+        total_col,
         *[(F.col(f"_o_{c}") + F.sum(c).over(inside)).alias(f"cum_{c}") for c in sums],
-        *[F.col(f"total_{c}") for c in sums],
+        *[f"total_{c}" for c in sums],
     )
-    return out
+
+
+def _edges(df: DataFrame, large: DataFrame, keys, order_col: str, rows_per_bucket: int) -> DataFrame:
+    """Per large group the quantiles of its values, and into how many ranges to cut the values between two of them."""
+    values = join_small(df.select(*keys, F.col(order_col).cast("double").alias("_x")), large, keys)
+    shares = [i / QUANTILES for i in range(QUANTILES + 1)]
+    parts = F.ceil(F.first("_n") / F.lit(QUANTILES * rows_per_bucket)).alias("_parts")
+    return values.groupBy(*keys).agg(F.percentile_approx("_x", shares, 10_000).alias("_edges"), parts)
+
+
+def _value_range(x: Column) -> Column:
+    """Number of the range that a value lies in, growing with the value; nulls come first, and small groups have one range."""
+    below = F.size(F.filter("_edges", lambda edge: edge < x))
+    low, high = F.get("_edges", below - 1), F.get("_edges", below)
+    within = F.least(F.floor((x - low) / (high - low) * F.col("_parts")), F.col("_parts") - 1)
+    return F.when(F.col("_edges").isNull(), 0).when(x.isNull(), -1).otherwise(below * F.col("_parts") + F.coalesce(within, F.lit(0))).cast("long")

@@ -354,10 +354,7 @@ def fit_forest(spark: SparkSession, d: str) -> DataFrame:
 
 
 def fit_boosted(spark: SparkSession, d: str) -> DataFrame:
-    exams = _exams(spark, d)
-    parts = [EV.test_scores(exams, "boosted", SEED, preset=p).select(F.lit(p).alias("preset"), *EV.KEEP, F.col("label").cast("int"), "score")
-             for p in ML.BOOSTED_PRESETS]
-    return parts[0].unionByName(parts[1])
+    return EV.boosted_scores(_exams(spark, d), SEED)
 
 
 def fit_svm(spark: SparkSession, d: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteforge.functions.parallel import side_by_side
 from siteforge.functions.small import join_small
 from siteforge.operators.clean import eligible_sites
 from siteforge.operators.federated import score_linear, sigmoid, taking_sites, train_rounds
@@ -87,6 +90,15 @@ def test_scores(exams: DataFrame, kind: str, seed=42, preset: str = "depth6") ->
     return fit_and_score(kind, train, test, seed=seed, preset=preset)
 
 
+def boosted_scores(exams: DataFrame, seed=42) -> DataFrame:
+    """Test rows scored by boosted trees of every preset, all fitted on one split."""
+    rows = pooled_split(exams, seed)
+    train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
+    tables = side_by_side(*[partial(fit_and_score, "boosted", train, test, seed=seed, preset=p) for p in ML.BOOSTED_PRESETS])
+    return reduce(DataFrame.unionByName, [t.select(F.lit(p).alias("preset"), *KEEP, F.col("label").cast("int"), "score")
+                                          for p, t in zip(ML.BOOSTED_PRESETS, tables)])
+
+
 def fit_logistic_saved(exams: DataFrame, out_dir: str, seed=42) -> DataFrame:
     """Fit the logistic model on the pooled training rows, save it under ``out_dir``/model and the test scores beside it."""
     rows = pooled_split(exams, seed)
@@ -107,10 +119,9 @@ def compare_classical_models(exams: DataFrame, seed=42, out_dir: str | None = No
     """Five classifiers on one pooled split, with test metrics per model."""
     rows = pooled_split(exams, seed)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
-    scores = None
-    for kind in ("logistic", "tree", "forest", "boosted", "svm"):
-        s = fit_and_score(kind, train, test, seed=seed).withColumn("model", F.lit(kind))
-        scores = s if scores is None else scores.unionByName(s)
+    kinds = ("logistic", "tree", "forest", "boosted", "svm")
+    tables = side_by_side(*[partial(fit_and_score, kind, train, test, seed=seed) for kind in kinds])
+    scores = reduce(DataFrame.unionByName, [t.withColumn("model", F.lit(kind)) for kind, t in zip(kinds, tables)])
     if out_dir:
         scores.write.mode("overwrite").partitionBy("model").parquet(f"{out_dir}/test_scores")
         scores = scores.sparkSession.read.parquet(f"{out_dir}/test_scores")
@@ -136,14 +147,14 @@ def member_scores(test: DataFrame, train: DataFrame, seed, features=BREAST_FEATU
     from siteforge.operators.network import fit_network_mllib
     from pyspark.ml.functions import vector_to_array
 
-    models = {
-        "s_logistic": ML.fit_logistic(train, features),
-        "s_forest": ML.fit_forest(train, features, seed=seed),
-        "s_boosted": ML.fit_boosted(train, features, preset="depth6", seed=seed),
-        "s_network": fit_network_mllib(train, features, hidden=(128, 64, 32), seed=seed),
-    }
+    models = side_by_side(
+        partial(ML.fit_logistic, train, features),
+        partial(ML.fit_forest, train, features, seed=seed),
+        partial(ML.fit_boosted, train, features, preset="depth6", seed=seed),
+        partial(fit_network_mllib, train, features, hidden=(128, 64, 32), seed=seed),
+    )
     data = ML.assemble(test, features)
-    for name, model in models.items():
+    for name, model in zip(("s_logistic", "s_forest", "s_boosted", "s_network"), models):
         model.setProbabilityCol(f"_p_{name}").setPredictionCol(f"_pred_{name}").setRawPredictionCol(f"_raw_{name}")
         data = model.transform(data).withColumn(name, vector_to_array(f"_p_{name}")[1])
     return data
@@ -153,14 +164,11 @@ def cross_validate_logistic(exams: DataFrame, folds: int = 5, seed=42, out_dir:
     """Per fold: fit on the other folds, tune the threshold on the held-out fold, seven metrics; report the
     mean and population deviation over folds."""
     rows = breast_matrix(kfold_assign(exams, exams.columns, k=folds, seed=seed), keep=["fold"]).persist(StorageLevel.MEMORY_AND_DISK)
-    held_out = None
-    for f in range(folds):
-        train, held = rows.filter(F.col("fold") != f), rows.filter(F.col("fold") == f)
-        s = ML.score_with(ML.fit_logistic(train, BREAST_FEATURES), held, BREAST_FEATURES, KEEP)
-        s = s.select(F.lit(f).alias("fold"), F.col("label").cast("long").alias("label"), "score")
-        held_out = s if held_out is None else held_out.unionByName(s)
+    models = side_by_side(*[partial(ML.fit_logistic, rows.filter(F.col("fold") != f), BREAST_FEATURES) for f in range(folds)])
+    parts = [ML.score_with(model, rows.filter(F.col("fold") == f), BREAST_FEATURES, ["fold"]) for f, model in enumerate(models)]
+    held_out = reduce(DataFrame.unionByName, parts).select("fold", F.col("label").cast("long").alias("label"), "score")
     # One metric job over every fold's held-out rows, grouped by fold.
-    per_fold = M.seven_metrics_at_best(held_out, ["fold"])
+    per_fold = M.seven_metrics_at_best(held_out.persist(StorageLevel.MEMORY_AND_DISK), ["fold"])
     return summarize_folds(per_fold, out_dir)
 
 
@@ -191,10 +199,13 @@ def profile_exam_sites(exams: DataFrame, out_dir: str | None = None) -> DataFram
     if out_dir:
         # one row per site and measurement; the box statistics reuse its exact quartiles
         summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
-        P.class_distribution(exams, BREAST_LABEL, ["site"]).write.mode("overwrite").parquet(f"{out_dir}/class_counts")
-        P.histogram_fixed(exams, BREAST_FEATURES, 20, ["site"]).write.mode("overwrite").parquet(f"{out_dir}/histograms")
-        P.box_stats(exams, BREAST_FEATURES, ["site"], quartiles=summary).write.mode("overwrite").parquet(f"{out_dir}/box_stats")
-        P.correlation_matrix(exams, BREAST_FEATURES, ["site"]).write.mode("overwrite").parquet(f"{out_dir}/correlations")
+        tables = {
+            "class_counts": lambda: P.class_distribution(exams, BREAST_LABEL, ["site"]),
+            "histograms": lambda: P.histogram_fixed(exams, BREAST_FEATURES, 20, ["site"]),
+            "box_stats": lambda: P.box_stats(exams, BREAST_FEATURES, ["site"], quartiles=summary),
+            "correlations": lambda: P.correlation_matrix(exams, BREAST_FEATURES, ["site"]),
+        }
+        side_by_side(*[lambda name=name, table=table: table().write.mode("overwrite").parquet(f"{out_dir}/{name}") for name, table in tables.items()])
     return summary.drop("position") if "position" in summary.columns else summary
 
 
@@ -212,14 +223,17 @@ def compare_privacy_settings(exams: DataFrame, out_dir: str, rounds: int = 10, s
     join_small(matrix, eligible_sites(matrix).select("site"), "site", "left_semi").write.parquet(f"{out_dir}/matrix")
     matrix = spark.read.parquet(f"{out_dir}/matrix")
     sites = taking_sites(matrix)
-    models = []
-    for setting, (average_noise, gradient_noise) in PRIVACY_SETTINGS.items():
-        shared, _ = train_rounds(matrix.filter("split = 'train'"), BREAST_FEATURES, f"{out_dir}/{setting}", rounds, noise_scale=average_noise,
+    train = matrix.filter("split = 'train'")
+
+    def shared_models(setting: str, average_noise: float | None, gradient_noise: float | None) -> list:
+        shared, _ = train_rounds(train, BREAST_FEATURES, f"{out_dir}/{setting}", rounds, noise_scale=average_noise,
                                  gradient_noise=gradient_noise, seed=seed, with_history=False, sites=sites)
         weights = {}
         for r in shared.collect():
             weights.setdefault(r["round"], {})[r["param"]] = r["value"]
-        models += [(setting, rnd, [w[j] for j in range(len(w))]) for rnd, w in sorted(weights.items())]
+        return [(setting, rnd, [w[j] for j in range(len(w))]) for rnd, w in sorted(weights.items())]
+
+    models = sum(side_by_side(*[partial(shared_models, name, *noise) for name, noise in PRIVACY_SETTINGS.items()]), [])
     table = F.array(*[F.struct(F.lit(s).alias("setting"), F.lit(r).alias("round"), F.array(*[F.lit(v) for v in w]).alias("w")) for s, r, w in models])
     held = matrix.filter("split = 'validation'").select("label", *BREAST_FEATURES, F.explode(table).alias("m"))
     margin = F.col("m.w")[len(BREAST_FEATURES)]

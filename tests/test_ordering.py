@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from siteforge.functions import ordering
 from siteforge.functions.ordering import ranked
 
 
@@ -36,3 +37,12 @@ def test_ranked_equals_window(rows, per_bucket, descending):
     pos = got.groupBy("g").agg(F.collect_list("pos").alias("p"), F.first("group_rows").alias("n")).collect()
     for r in pos:
         assert sorted(r.p) == list(range(r.n))
+
+
+def test_skewed_values_are_spread(spark):
+    rows = spark.range(2000).select(F.lit("g").alias("g"), F.exp(F.col("id") / 50).alias("v"))
+    got = ranked(rows, ["g"], "v", rows_per_bucket=100)
+    assert got.filter("pos != round(50 * ln(v))").count() == 0
+    ranges = ordering._edges(rows, spark.createDataFrame([("g", 2000)], "g string, _n long"), ["g"], "v", 100)
+    placed = rows.join(ranges, "g").groupBy(ordering._value_range(F.col("v"))).count()
+    assert placed.agg(F.max("count")).first()[0] <= 20
