@@ -76,7 +76,7 @@ def test_noisy_means_centre_on_the_exact_ones(spark):
     assert (clipped.value - clipped.clipped_mean).std() == pytest.approx(0.5 / 3, rel=0.2)
 
 
-def test_results_come_in_order_and_errors_surface():
+def test_results_come_in_order_and_errors_surface(spark):
     assert side_by_side(lambda: 1, lambda: 2) == [1, 2]
     with pytest.raises(ZeroDivisionError):
         side_by_side(lambda: 1, lambda: 1 / 0)
