@@ -1,8 +1,9 @@
 """Mixing sources to target weights with a low-discrepancy schedule, in DataFrame operations only.
 
-The mix is a row of equal slots. Slot ``i`` has a van der Corput point, and the source whose share of the cumulative weights
-holds that point fills the slot; so every stretch of the mix is close to the weights, not just the whole. Each source's shuffled
-words are cut into blocks of the size of a slot, and its slots take its blocks in turn, again from the start when they are used up.
+Every source gives its target to the word: whole passes over its shuffled words, then the start of one more. The schedule only sets
+the order. It is a row of equal slots. Slot ``i`` has a van der Corput point, and the source whose share of the cumulative weights
+holds that point has the slot; so every stretch of the mix is close to the weights, not just the whole. A source's words are spread
+evenly over its slots.
 """
 
 from __future__ import annotations
@@ -59,11 +60,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: int) -> Dat
     return levels.select("source", "place", "source_size", F.when(fixed.isNull(), F.col("cap")).otherwise(F.least("cap", F.col("weight") * fixed)).alias("target"))
 
 
+def in_whole_words(targets: DataFrame) -> DataFrame:
+    """Add ``due``: the target in whole words. The largest fractions are rounded up, as many as keep the sum."""
+    every, by_fraction = Window.partitionBy(), Window.orderBy((F.col("target") - F.floor("target")).desc(), "place")
+    missing = F.round(F.sum("target").over(every)) - F.sum(F.floor("target")).over(every)
+    return targets.withColumn("due", F.floor("target") + (F.row_number().over(by_fraction) <= missing).cast("long"))
+
+
 def schedule(targets: DataFrame, words: int, slot: int, most: int) -> DataFrame:
-    """The mix itself: ``slot``, ``source`` and the ``block`` of that source's shuffled words that fills it.
+    """The order of the mix: ``slot``, the ``source`` that has it, and its ``turn`` among the slots of that source, from 0.
 
-    ``words`` is the sum of all targets, ``slot`` the words of a slot. A source's blocks are used at most ``most`` times; slots
-    beyond that stay empty.
+    ``words`` is the sum of all targets, ``slot`` the words of a slot. A source has no more slots than ``most`` passes over its words
+    fill; slots beyond that stay empty.
     """
     by_place = Window.orderBy("place")
     shares = targets.where("target > 0").withColumns({"upto": F.sum("target").over(by_place) / words, "blocks": F.ceil(F.col("source_size") / slot)})
@@ -76,37 +84,46 @@ def schedule(targets: DataFrame, words: int, slot: int, most: int) -> DataFrame:
     points = points.withColumns({"chunk": F.floor(F.col("slot") / CHUNK), "cell": cell("point")})
     filled = points.join(shares, "cell").where("point >= low and point < high").select("slot", "chunk", "source", "blocks", F.lit(1).alias("one"))
     ranked = running_total(filled, "one", "chunk", ["slot"])
-    return ranked.where(F.col("before") < F.col("blocks") * most).select("slot", "source", (F.col("before") % F.col("blocks")).alias("block"))
+    return ranked.where(F.col("before") < F.col("blocks") * most).select("slot", "source", F.col("before").alias("turn"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, slots: int = 1 << 18, seed: int = 0, id_col: str = "doc_id",
                 text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """How many words of each document go into a mix as large as all documents together.
+    """How many words of each document go into a mix as large as all documents together, and where.
 
     Returns ``doc_id``, ``source``, ``size`` (words of the text; 0 for null), ``source_size``, ``target`` (words that the document's source
-    should give) and ``taken`` (words that the mix takes from the document, repeats counted, at most ``most`` times its size). The
-    mix has about ``slots`` slots, which bounds how far a source can be off its target. A null source is a source of its own, and one
-    without words has a target of 0. Every row counts, also a repeated one. The same rows give the same mix whatever their order.
-    Other columns are ignored.
+    should give), ``taken`` (words that the mix takes from the document, repeats counted, at most ``most`` times its size) and ``starts``
+    (the slots of the mix, from 0, in which its copies start; the last copy may be cut short). A source gives its target to the
+    word, rounded up or down. The mix has about ``slots`` slots, which bounds how finely the sources are interleaved. A null source is a
+    source of its own, and one without words has a target of 0. Every row counts, also a repeated one. The same rows give the same
+    mix whatever their order. Other columns are ignored.
     """
     # A source's shuffled order is that of a hash; the hash's leading bits make chunks of neighbours.
     sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), words_in(F.col(text_col)).alias("size"))
     sized = stored(sized.withColumn("shuffled", F.xxhash64("doc_id", F.lit(seed))), "sizes")
     total = sized.agg(F.count("*").alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("words")).first()
     slot = max(1, -(-total["words"] // slots))
-    targets = stored(source_targets(sized, weights, most), "source-targets")
-    picks = schedule(targets, total["words"], slot, most).groupBy(F.col("source").alias("of_source"), F.col("block").alias("of_block")).agg(F.count("*").alias("times"))
+    targets = stored(in_whole_words(source_targets(sized, weights, most)), "source-targets")
+    turns = stored(schedule(targets, total["words"], slot, most).select(F.col("source").alias("of_source"), F.col("turn").alias("of_turn"), "slot"), "schedule")
+    owned = turns.groupBy("of_source").agg(F.count("*").alias("owned"))
+    goals = targets.join(owned, F.col("source").eqNullSafe(F.col("of_source")), "left")
+    goals = goals.select(F.col("source").alias("of_source"), "source_size", "target", "due", F.coalesce("owned", F.lit(0)).alias("owned"))
 
     chunks = max(1, total["rows"] // CHUNK)
     laid = sized.where("size > 0").withColumn("chunk", F.floor((F.col("shuffled") / 2.0**64 + 0.5) * chunks))
-    laid = running_total(laid, "size", "chunk", ["shuffled", "doc_id", "size"]).withColumn("after", F.col("before") + F.col("size"))
-    parts = laid.withColumn("block", F.explode(F.sequence(F.floor(F.col("before") / slot), F.floor((F.col("after") - 1) / slot))))
-    inside = F.least("after", (F.col("block") + 1) * slot) - F.greatest("before", F.col("block") * slot)
-    picked = parts.join(picks, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("block") == F.col("of_block")), "left")
+    laid = running_total(laid, "size", "chunk", ["shuffled", "doc_id", "size"])
+    laid = laid.join(F.broadcast(goals), F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
+    laid = laid.withColumn("taken", F.expr("due div source_size * size + greatest(0, least(size, due % source_size - before))"))
+    copies = laid.withColumn("copy", F.explode(F.expr("sequence(0, greatest(1, ceil(taken / size)) - 1)")))
+    # A source too small for a slot of its own is spread over all slots.
+    copies = copies.withColumn("share", F.expr("(before + copy * source_size) / greatest(due, 1)"))
+    copies = copies.withColumn("turn", F.least(F.floor(F.col("share") * F.col("owned")), F.col("owned") - 1))
+    placed = copies.join(turns, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("turn") == F.col("of_turn")), "left")
+    start = F.when(F.col("taken") > 0, F.coalesce("slot", F.floor(F.col("share") * -(-total["words"] // slot))))
     # No two documents with words start at the same word of a source.
-    taken = picked.groupBy("source", "before").agg(
-        F.first("doc_id").alias("doc_id"), F.first("size").alias("size"), F.sum(inside * F.coalesce("times", F.lit(0))).cast("long").alias("taken"))
-    columns = ["doc_id", "source", "size", "taken"]
-    taken = taken.select(columns).unionByName(sized.where("size = 0").withColumn("taken", F.lit(0).cast("long")).select(columns))
-    goals = targets.select(F.col("source").alias("of_source"), "source_size", "target")
-    return taken.join(goals, F.col("source").eqNullSafe(F.col("of_source"))).select("doc_id", "source", "size", "source_size", "target", "taken")
+    columns = ["doc_id", "size", "source_size", "target", "taken"]
+    taken = placed.groupBy("source", "before").agg(*(F.first(c).alias(c) for c in columns), F.array_sort(F.collect_list(start)).alias("starts"))
+    empty = sized.where("size = 0").join(F.broadcast(goals), F.col("source").eqNullSafe(F.col("of_source")))
+    empty = empty.withColumns({"taken": F.lit(0).cast("long"), "starts": F.array().cast("array<long>")})
+    columns = ["doc_id", "source", "size", "source_size", "target", "taken", "starts"]
+    return taken.select(columns).unionByName(empty.select(columns))

@@ -34,6 +34,20 @@ def test_mix_of_repeated_empty_and_missing_rows(spark):
     assert [r.taken for r in mixing.mix_sources(docs.where("text is null")).collect()] == [0, 0]
 
 
+def test_small_sources_give_their_target_to_the_word(spark):
+    """Slots of about 500 words, and sources far smaller than one."""
+    rng = random.Random(3)
+    sizes = {"a": [500] * 40, "b": [7, 3], "c": [300, 450], "d": [1], None: [90] * 5}
+    docs = documents(spark, [prose(rng, n) for own in sizes.values() for n in own], source=[source for source, own in sizes.items() for _ in own])
+    rows = mixing.mix_sources(docs, slots=40).collect()
+    for source, own in sizes.items():
+        given = [r for r in rows if r.source == source]
+        assert abs(sum(r.taken for r in given) - given[0].target) < 1 and all(0 <= r.taken <= 3 * r["size"] for r in given)
+        assert source == "a" or sum(r.taken for r in given) == 3 * sum(own)
+    assert sum(r.taken for r in rows) == sum(map(sum, sizes.values()))
+    assert all(len(r.starts) == -(-r.taken // r["size"]) and all(0 <= slot < 45 for slot in r.starts) for r in rows)
+
+
 def test_every_stretch_of_the_schedule_follows_the_weights(spark):
     targets = spark.createDataFrame([("a", 0, 500, 600.0), ("b", 1, 500, 300.0), ("c", 2, 500, 100.0)], "source string, place int, source_size long, target double")
     slots = [r.source for r in mixing.schedule(targets, 1000, 1, 3).orderBy("slot").collect()]
