@@ -1,19 +1,22 @@
 """Licence notices in documents, found by Dice coefficients over word bigrams.
 
-Texts are normalised to lower-case words. A document's paragraphs, lines and sentences are compared with licence templates; the
-coefficient can only reach the threshold for templates of a similar number of bigrams, so the others are never looked at.
+Texts are normalised to lower-case words. A document's paragraphs, lines and sentences are compared with licence templates. The
+coefficient can only reach the threshold for templates of a similar number of bigrams that share one of their rarer bigrams, so the
+others are never looked at.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteforge.llm.license_templates import full_texts, wordings
 from siteforge.llm.text import pieces
 from siteforge.session import ship_package
 
@@ -60,24 +63,50 @@ def passages(text: str) -> Iterator[str]:
 
 
 class TemplateSet:
-    """Templates by their number of bigrams."""
+    """Templates by their rarer bigrams."""
 
     def __init__(self, templates: list[tuple[str, str]], min_dice: float):
         self.min_dice = min_dice
-        self.templates = sorted(((name, grams) for name, text in templates if (grams := bigrams(text))), key=lambda t: len(t[1]))
-        self.sizes = [len(grams) for _, grams in self.templates]
-        self.known = set().union(*(grams for _, grams in self.templates))
+        self.templates = sorted({(name, frozenset(grams)) for name, text in templates if (grams := bigrams(text))}, key=lambda t: (t[0], sorted(t[1])))
         # 2 * min(a, b) / (a + b) bounds the coefficient of sets of sizes a and b.
         self.reach = (2 - min_dice) / min_dice
+        # A match shares at least size / reach bigrams with the template, so it has one of any size - size / reach + 1.
+        spread = Counter(gram for _, grams in self.templates for gram in grams)
+        self.by_gram = defaultdict(list)
+        for k, (_, grams) in enumerate(self.templates):
+            needed = max(1, math.ceil(len(grams) / self.reach - 1e-9))
+            for gram in sorted(grams, key=lambda g: (spread[g], g))[: len(grams) - needed + 1]:
+                self.by_gram[gram].append(k)
+
+    def closest(self, text: str) -> tuple[list[str], float]:
+        """The licences of the closest templates at or above the threshold, by name, and their coefficient."""
+        grams = bigrams(text)
+        names, best = set(), 0.0
+        for k in {k for gram in grams & self.by_gram.keys() for k in self.by_gram[gram]}:
+            name, other = self.templates[k]
+            if len(grams) <= len(other) * self.reach + 1e-9 and len(other) <= len(grams) * self.reach + 1e-9:
+                dice = 2 * len(grams & other) / (len(grams) + len(other))
+                if dice >= self.min_dice and dice >= best:
+                    names, best = (names if dice == best else set()) | {name}, dice
+        return sorted(names), best
 
     def best(self, text: str) -> tuple[str, float] | None:
         """The closest template at or above the threshold; the first by name on a tie."""
-        grams = bigrams(text)
-        if not grams or grams.isdisjoint(self.known):
-            return None
-        low, high = bisect_left(self.sizes, len(grams) / self.reach), bisect_right(self.sizes, len(grams) * self.reach)
-        found = ((name, 2 * len(grams & other) / (len(grams) + len(other))) for name, other in self.templates[low:high])
-        return min(((name, dice) for name, dice in found if dice >= self.min_dice), key=lambda f: (-f[1], f[0]), default=None)
+        names, dice = self.closest(text)
+        return (names[0], dice) if names else None
+
+    def notices(self, text: str) -> dict[str, float]:
+        """The licences that a document names, each with its highest coefficient.
+
+        Licences share passages. Such a passage counts for those of its licences that most other passages name alone; on a tie, for the first by name.
+        """
+        found = [(names, dice) for names, dice in map(self.closest, passages(text)) if names]
+        alone = Counter(names[0] for names, _ in found if len(names) == 1)
+        best: dict[str, float] = {}
+        for names, dice in found:
+            name = max(names, key=lambda n: alone[n])
+            best[name] = max(dice, best.get(name, 0))
+        return best
 
 
 def _scan(templates: list[tuple[str, str]], min_dice: float):
@@ -86,24 +115,21 @@ def _scan(templates: list[tuple[str, str]], min_dice: float):
         for piece in pieces(batches, "text", 16 << 20):
             notices = []
             for text in piece.column("text").to_pylist():
-                best: dict[str, float] = {}
-                for passage in passages(text or ""):
-                    if found := known.best(passage):
-                        best[found[0]] = max(found[1], best.get(found[0], 0))
-                notices.append([{"license": name, "dice": dice} for name, dice in sorted(best.items())])
+                notices.append([{"license": name, "dice": dice} for name, dice in sorted(known.notices(text or "").items())])
             kind = pa.list_(pa.struct([("license", pa.string()), ("dice", pa.float64())]))
             yield pa.RecordBatch.from_arrays([piece.column("row"), pa.array(notices, kind)], ["row", "notices"])
 
     return scan
 
 
-def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, min_dice: float = 0.75, text_col: str = "text") -> DataFrame:
+def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, min_dice: float = 0.75, text_col: str = "text") -> DataFrame:
     """Name the licences whose notices a text holds.
 
-    ``templates`` are pairs of a licence and a notice. Returns one row per input row: ``row`` (a struct of all its columns, so that no name can
+    ``templates`` are pairs of a licence and a notice; without any, the notices in common use and the full licence texts count. Returns one row per input row: ``row`` (a struct of all its columns, so that no name can
     clash) and ``notices``, the licences found by name, each with its highest coefficient. Null and empty texts hold none.
     """
     ship_package(docs.sparkSession)
+    templates = [*TEMPLATES, *wordings(), *full_texts()] if templates is None else list(templates)
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, notices array<struct<license: string, dice: double>>"
-    return rows.mapInArrow(_scan(list(templates), min_dice), schema)
+    return rows.mapInArrow(_scan(templates, min_dice), schema)

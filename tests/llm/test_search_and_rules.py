@@ -113,6 +113,20 @@ def test_license_notices_are_named(spark):
     assert [r.license for r in found] == [[], [], [], ["MIT"], ["Apache-2.0"], ["CC-BY-NC-4.0", "GPL-3.0"], [], []]
 
 
+def test_usual_notices_and_full_texts_are_named(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal "
+           "in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+           "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:")
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+           "Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    name = "Neither the name of Example Ltd. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    texts = ["This project is licensed under the MIT License.", mit, gpl, bsd, f"{bsd}\n\n{name}", "This tool is licensed under the Acme License.",
+             "The library is open to all members of the public on Sundays, free of charge."]
+    found = licenses.find_licenses(documents(spark, texts)).orderBy("row.doc_id").select("notices.license").collect()
+    assert [r.license for r in found] == [["MIT"], ["MIT"], ["GPL-3.0"], ["BSD-2-Clause"], ["BSD-3-Clause"], [], []]
+
+
 def test_size_bounds_skip_no_template():
     known = licenses.TemplateSet(licenses.TEMPLATES, 0.6)
     rng = random.Random(1)
