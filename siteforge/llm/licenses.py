@@ -42,6 +42,7 @@ TEMPLATES = [
 
 _WORD = re.compile(r"[^\W_]+")
 _SENTENCE = re.compile(r"(?<=[.!?])[^\S\n]+")
+_WRAPPED_SENTENCE = re.compile(r"(?<=[.!?])\s+")
 
 
 def bigrams(text: str) -> set[tuple[str, str]]:
@@ -50,11 +51,12 @@ def bigrams(text: str) -> set[tuple[str, str]]:
 
 
 def passages(text: str) -> Iterator[str]:
-    """Paragraphs of several lines, lines, and sentences of a line."""
+    """Paragraphs of several lines, sentences that go over a line end, lines, and sentences of a line."""
     for paragraph in re.split(r"\n\s*\n", text):
         lines = paragraph.split("\n")
         if len(lines) > 1:
             yield paragraph
+            yield from (sentence for sentence in _WRAPPED_SENTENCE.split(paragraph) if "\n" in sentence)
         for line in lines:
             yield line
             sentences = _SENTENCE.split(line)

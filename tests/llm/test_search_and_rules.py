@@ -127,6 +127,13 @@ def test_usual_notices_and_full_texts_are_named(spark):
     assert [r.license for r in found] == [["MIT"], ["MIT"], ["GPL-3.0"], ["BSD-2-Clause"], ["BSD-3-Clause"], [], []]
 
 
+def test_notices_are_found_across_line_ends():
+    known = licenses.TemplateSet(licenses.TEMPLATES, 0.75)
+    text = "The first part of this paragraph tells what the\nprogram does and how it is built. Licensed under the Apache\nLicense, Version 2.0. The rest tells\nwhom to ask for help."
+    assert known.notices(text) == {"Apache-2.0": 1.0}
+    assert known.notices("# " + text.replace("\n", "\n# ")) == {"Apache-2.0": 1.0}
+
+
 def test_size_bounds_skip_no_template():
     known = licenses.TemplateSet(licenses.TEMPLATES, 0.6)
     rng = random.Random(1)
