@@ -19,8 +19,14 @@ from siteforge.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; a missing ``lang`` becomes the predicted one."""
-    found = identify_language(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without a recognisable language; a missing ``lang`` becomes the predicted one.
+
+    Where no document names its language there is nothing to learn from: then only texts without a letter are dropped.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return found.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
