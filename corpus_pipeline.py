@@ -18,6 +18,11 @@ from siteforge.llm.store import stored
 from siteforge.sources.tables import read_table
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``row`` (a struct of all columns) and a ``key`` of its own for every row, as ids can be missing or repeated."""
+    return stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "keyed-documents")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; a missing ``lang`` becomes the predicted one.
 
@@ -37,8 +42,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every group of near copies."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of every group of near copies: the one with the smallest id."""
+    rows = with_keys(docs)
+    groups = near_duplicates(rows.select("key", "row.text"), id_col="key").select(F.col("doc_id").alias("key"), "component_id")
+    ranks = rows.select("key", F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", F.xxhash64("row.text").alias("print"), "key").alias("rank"))
+    first = groups.join(ranks, "key").groupBy("component_id").agg(F.min("rank").alias("first")).select("first.key")
+    return rows.join(first, "key", "left_semi").select("row.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,8 +57,10 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents of the mix, with the number of words that it takes from each (``taken``, repeats counted)."""
-    taken = mix_sources(docs, weights=(5, 2, 1), most=3).where("taken > 0").select("doc_id", "size", "target", "taken")
-    return docs.join(taken, "doc_id")
+    rows = with_keys(docs)
+    mix = mix_sources(rows.select("key", "row.doc_id", "row.text", "row.source"), weights=(5, 2, 1), most=3, id_col="key", shuffle_by=("doc_id", "text"))
+    taken = mix.where("taken > 0").select(F.col("doc_id").alias("key"), "size", "target", "taken", "starts")
+    return rows.join(taken, "key").select("row.*", "size", "target", "taken", "starts")
 
 
 STAGES = [

@@ -88,7 +88,7 @@ def schedule(targets: DataFrame, words: int, slot: int, most: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, slots: int = 1 << 18, seed: int = 0, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source") -> DataFrame:
+                text_col: str = "text", source_col: str = "source", shuffle_by: Sequence[str] = ()) -> DataFrame:
     """How many words of each document go into a mix as large as all documents together, and where.
 
     Returns ``doc_id``, ``source``, ``size`` (words of the text; 0 for null), ``source_size``, ``target`` (words that the document's source
@@ -96,11 +96,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     (the slots of the mix, from 0, in which its copies start; the last copy may be cut short). A source gives its target to the
     word, rounded up or down. The mix has about ``slots`` slots, which bounds how finely the sources are interleaved. A null source is a
     source of its own, and one without words has a target of 0. Every row counts, also a repeated one. The same rows give the same
-    mix whatever their order. Other columns are ignored.
+    mix whatever their order. A hash of the columns ``shuffle_by``, or of the id, shuffles a source. Other columns are ignored.
     """
     # A source's shuffled order is that of a hash; the hash's leading bits make chunks of neighbours.
-    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), words_in(F.col(text_col)).alias("size"))
-    sized = stored(sized.withColumn("shuffled", F.xxhash64("doc_id", F.lit(seed))), "sizes")
+    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), words_in(F.col(text_col)).alias("size"),
+                        F.xxhash64(*(shuffle_by or [id_col]), F.lit(seed)).alias("shuffled"))
+    sized = stored(sized, "sizes")
     total = sized.agg(F.count("*").alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("words")).first()
     slot = max(1, -(-total["words"] // slots))
     targets = stored(in_whole_words(source_targets(sized, weights, most)), "source-targets")

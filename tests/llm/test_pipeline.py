@@ -9,3 +9,14 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 def test_documents_stay_when_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "some text", None, "a", 9), (2, "123 !", None, "a", 5), (3, None, None, "a", None)], SCHEMA)
     assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
+def test_missing_and_repeated_ids_lose_and_multiply_nothing(spark):
+    rng = random.Random(5)
+    texts = [prose(rng, 40) for _ in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (7, texts[2]), (8, texts[3]), (8, texts[4])]
+    docs = spark.createDataFrame([(k, text, "xa", "a", len(text)) for k, text in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+    mix = corpus_pipeline.mix_by_source(spark, docs, "").collect()
+    assert sorted(r.text for r in mix) == sorted(text for _, text in rows) and all(r.taken == 40 for r in mix)
