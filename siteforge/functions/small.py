@@ -2,22 +2,25 @@
 
 A statistics table (one row per site, feature or bucket) is broadcast only after its row count has been
 checked; beyond the bound the join falls back to a shuffle join, so a surprise cardinality never blows up an
-executor.
+executor. The table is computed once and written to the shared folder. Nothing stays cached in the session, where a later
+job over the same, grown source would find the old rows.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from siteforge.session import fresh_dir
+
 MAX_BROADCAST_ROWS = 200_000
 
 
 def materialize_small(small: DataFrame) -> tuple[DataFrame, int]:
-    """Persist a small derived table once and return it with its row count."""
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    return small, small.count()
+    """Write a small derived table once and return it, as read back, with its row count."""
+    path, seen = fresh_dir(small.sparkSession, "statistics"), Observation()
+    small.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return small.sparkSession.read.schema(small.schema).parquet(path), seen.get["rows"]
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
