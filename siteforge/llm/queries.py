@@ -11,6 +11,7 @@ from siteforge.llm.licenses import find_licenses
 from siteforge.llm.line_dedup import LineIndex
 from siteforge.llm.mixing import mix_sources
 from siteforge.llm.near_duplicates import near_duplicates
+from siteforge.llm.periodic_runs import collapse_periodic_runs
 from siteforge.llm.quality import fit_rules, text_statistics
 from siteforge.llm.repeated_text import remove_repeated_text
 from siteforge.llm.store import stored
@@ -89,3 +90,14 @@ def detect_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold("doc_id", 5) == 0
     found = identify_language(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out)))
     return found.select("row.doc_id", "lang_pred", "score").withColumn("held_out", held_out).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def report_periodic_runs(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all its runs and of the text without their repeats."""
+    found = collapse_periodic_runs(docs.select("doc_id", "text"))
+    # The greatest struct is the longest run; of equal ones the first, then the one with the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = found.select("row.doc_id", "runs", longest.alias("longest"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+                        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")

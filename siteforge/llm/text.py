@@ -6,6 +6,7 @@ Texts are handled as UTF-8 bytes, so the cost per byte is that of a few numpy pa
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,16 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return pc.fill_null(column, "").cast(pa.large_binary()).to_pylist()
 
 
+def word_symbols(texts: list[bytes]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
+    """The words of every text, split at blanks; a number for each word that only the same word of the same text shares; and the place
+    of every text's first word among all words."""
+    words = [text.split() for text in texts]
+    sizes = np.array([len(w) for w in words], np.int64)
+    codes = pa.array(chain.from_iterable(words), pa.large_binary()).dictionary_encode()
+    numbers = codes.indices.to_numpy().astype(np.int64) + np.repeat(np.arange(len(texts)), sizes) * (len(codes.dictionary) + 1)
+    return words, numbers, np.concatenate(([0], np.cumsum(sizes)))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
