@@ -13,6 +13,7 @@ from siteforge.llm.mixing import mix_sources
 from siteforge.llm.near_duplicates import near_duplicates
 from siteforge.llm.periodic_runs import collapse_periodic_runs
 from siteforge.llm.quality import fit_rules, text_statistics
+from siteforge.llm.quality_fences import judge_by_group
 from siteforge.llm.repeated_text import remove_repeated_text
 from siteforge.llm.store import stored
 from siteforge.llm.url_rules import judge_urls
@@ -92,6 +93,12 @@ def detect_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("row.doc_id", "lang_pred", "score").withColumn("held_out", held_out).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def judge_text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document passes the quality rules for all texts and those of its language and source."""
+    judged = judge_by_group(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source"))
+    return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
 def report_periodic_runs(docs: DataFrame) -> DataFrame:
     """The longest periodic run of every document, and digests of all its runs and of the text without their repeats."""
     found = collapse_periodic_runs(docs.select("doc_id", "text"))
