@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteforge.llm.conversation_repair import repair_conversations
 from siteforge.llm.decontamination import find_contamination
 from siteforge.llm.language import fit_languages, identify_language
 from siteforge.llm.licenses import find_licenses
@@ -16,6 +17,7 @@ from siteforge.llm.quality import fit_rules, text_statistics
 from siteforge.llm.quality_fences import judge_by_group
 from siteforge.llm.repeated_text import remove_repeated_text
 from siteforge.llm.store import stored
+from siteforge.llm.text import digest_groups
 from siteforge.llm.url_rules import judge_urls
 from siteforge.llm.vector_search import top_inner_products
 from siteforge.sources.tables import read_table
@@ -108,3 +110,14 @@ def report_periodic_runs(docs: DataFrame) -> DataFrame:
     found = found.select("row.doc_id", "runs", longest.alias("longest"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
     return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
                         F.expr("1000 * longest.length div longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def report_conversation_repair(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cost and edits of every conversation, and a digest of it after the repair. ``conversations`` lists their ``conv_id``; those without
+    rows have no faults and no text."""
+    fixed, report = repair_conversations(rows)
+    digests = digest_groups(fixed.select("id", "place", F.concat("role", F.lit(":"), "text").alias("line"))).toDF("of", "repaired_sha256")
+    report = report.join(digests, F.col("id").eqNullSafe(F.col("of")), "left")
+    whole = conversations.select("conv_id").distinct().join(report, F.col("conv_id").eqNullSafe(F.col("id")), "left")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return whole.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))

@@ -5,6 +5,7 @@ Texts are handled as UTF-8 bytes, so the cost per byte is that of a few numpy pa
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -107,3 +108,24 @@ def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
                 whole = mix(whole * _ODD + word)
             sets.append(whole)
     return sets
+
+
+def _digest_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    group, digest = None, None
+    for batch in batches:
+        for of, line in zip(batch.column("id").to_pylist(), as_bytes(batch.column("line"))):
+            if digest is None or of != group:
+                if digest is not None:
+                    yield pa.RecordBatch.from_arrays([pa.array([group], batch.schema.field("id").type), pa.array([digest.hexdigest()])], ["id", "sha256"])
+                group, digest = of, hashlib.sha256(line)
+            else:
+                digest.update(b"\n" + line)
+    if digest is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([group], batch.schema.field("id").type), pa.array([digest.hexdigest()])], ["id", "sha256"])
+
+
+def digest_groups(lines: DataFrame) -> DataFrame:
+    """``id`` and the SHA-256 of its ``line`` values by ``place``, joined by line ends. Lines are read one after the other, so a large group takes
+    no more memory than a small one."""
+    placed = lines.select("id", "place", "line").repartition("id").sortWithinPartitions("id", "place").select("id", "line")
+    return placed.mapInArrow(_digest_groups, f"id {placed.schema['id'].dataType.simpleString()}, sha256 string")
