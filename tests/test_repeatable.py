@@ -25,7 +25,7 @@ def members(rows, *columns):
     return Counter(tuple(r) for r in rows.select(*columns).collect())
 
 
-@pytest.mark.parametrize("recipe", [evaluate.pooled_split, lambda x: networks._site_split(x, 42)[0], prepare.prepare_breast_single])
+@pytest.mark.parametrize("recipe", [evaluate.pooled_split, lambda x: networks._site_split(x, 42), prepare.prepare_breast_single])
 def test_split_members_do_not_depend_on_partitions(exams, recipe):
     columns = ["id", "recorded_at", "split"]
     once = members(recipe(exams), *columns)
