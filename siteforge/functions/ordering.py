@@ -71,3 +71,10 @@ def _value_range(x: Column) -> Column:
     low, high = F.get("_edges", below - 1), F.get("_edges", below)
     within = F.least(F.floor((x - low) / (high - low) * F.col("_parts")), F.col("_parts") - 1)
     return F.when(F.col("_edges").isNull(), 0).when(x.isNull(), -1).otherwise(below * F.col("_parts") + F.coalesce(within, F.lit(0))).cast("long")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows evenly over all cores. Ranking leaves a group of moderate size in one partition, where a model fit would use one core."""
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(parts, F.xxhash64(*df.columns))
