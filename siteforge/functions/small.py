@@ -8,7 +8,7 @@ job over the same, grown source would find the old rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteforge.session import fresh_dir
@@ -18,9 +18,10 @@ MAX_BROADCAST_ROWS = 200_000
 
 def materialize_small(small: DataFrame) -> tuple[DataFrame, int]:
     """Write a small derived table once and return it, as read back, with its row count."""
-    path, seen = fresh_dir(small.sparkSession, "statistics"), Observation()
-    small.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return small.sparkSession.read.schema(small.schema).parquet(path), seen.get["rows"]
+    path = fresh_dir(small.sparkSession, "statistics")
+    small.write.parquet(path)
+    written = small.sparkSession.read.schema(small.schema).parquet(path)
+    return written, written.count()
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -292,9 +292,10 @@ def pool_sites(spark: SparkSession, d: str) -> DataFrame:
 
 # Multi-site training
 
-def _rounds(spark, d, name, noise=None, run_dir=None):
+def _rounds(spark, d, name, noise=None, run_dir=None, with_history=False):
     out = run_dir or fresh_dir(spark, name)
-    shared, history = train_rounds(PP.breast_matrix(_exams(spark, d)), BREAST_FEATURES, out, noise_scale=noise, seed=SEED)
+    shared, history = train_rounds(PP.breast_matrix(_exams(spark, d)), BREAST_FEATURES, out, noise_scale=noise, seed=SEED,
+                                   with_history=with_history)
     return shared, history
 
 
@@ -311,7 +312,7 @@ def federated_noisy_average_rounds(spark: SparkSession, d: str, run_dir: str | N
 
 
 def training_history(spark: SparkSession, d: str) -> DataFrame:
-    _, history = _rounds(spark, d, "training_history")
+    _, history = _rounds(spark, d, "training_history", with_history=True)
     return history.select("round", "site", "loss", "accuracy", "precision", "recall", "f1", F.lit(0.1).alias("lr"))
 
 

@@ -84,3 +84,26 @@ def test_box_stats_from_described_quartiles(spark, data_root, folder):
     direct = P.box_stats(exams, BREAST_FEATURES, ["site"]).toPandas()
     reused = P.box_stats(exams, BREAST_FEATURES, ["site"], quartiles=summary).toPandas()
     assert_same_rows(reused, direct, name=f"box_stats@{folder}")
+
+
+def test_correlations_with_gaps_equal_pandas_per_group(spark):
+    draw = np.random.default_rng(0)
+    table = pd.DataFrame(draw.normal(1e6, 1, size=(900, 4)), columns=list("abcd"))
+    table["b"] += table["a"]
+    table = table.mask(draw.random(table.shape) < 0.2)
+    table["site"] = np.arange(900) % 3
+    table.loc[table["site"] == 2, "d"] = 0.1
+    found = P.correlation_matrix(spark.createDataFrame(table).repartition(5), list("abcd"), by=["site"]).toPandas()
+    for site, own in table.groupby("site"):
+        r = found[found.site == site].pivot(index="a", columns="b", values="r")
+        np.testing.assert_allclose(r.to_numpy(dtype=float), (own - own.mean())[list("abcd")].corr().to_numpy(), atol=1e-8)
+        assert r.loc["d"].isna().all() == (site == 2)
+
+
+def test_densities_equal_numpy(spark):
+    values = np.random.default_rng(1).gamma(2, size=500).round(2)
+    found = P.kde(spark.createDataFrame([(float(v), None) for v in values] + [(None, 1.0)], "x double, y double").repartition(4), ["x", "y"]).orderBy("point").toPandas()
+    width, grid = values.std(ddof=1) * 500**-0.2, np.linspace(values.min(), values.max(), 200)
+    expected = np.exp(-0.5 * ((grid[:, None] - values) / width) ** 2).mean(axis=1) / (width * np.sqrt(2 * np.pi))
+    assert set(found.feature) == {"x"}
+    np.testing.assert_allclose(found[["x", "density"]], np.column_stack([grid, expected]), rtol=1e-9)
