@@ -8,7 +8,6 @@ scored by one matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ GRAMS, BATCH = 1 << 15, 256
 #: Partitions of the training sample; each sends one matrix to the driver.
 PARTS = 8
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 #: Letters count in lower case and bytes of non-ASCII characters as they are; all else is a blank.
 _SYMBOLS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
@@ -125,7 +123,7 @@ def _predict(model):
         languages = model.value.languages
         for piece in _batches(batches):
             texts, found, sure = piece.column("text").to_pylist(), [UNKNOWN] * piece.num_rows, np.zeros(piece.num_rows)
-            known = [k for k, text in enumerate(texts) if languages and text and _LETTER.search(text)]
+            known = [k for k, text in enumerate(texts) if languages and text and any(map(str.isalpha, text))]
             if known:
                 scores = model.value.scores([texts[k].encode() for k in known])
                 sure[known] = np.clip(scores.max(axis=1), 0, 1)

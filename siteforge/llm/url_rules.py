@@ -1,8 +1,7 @@
 """URL filtering: explicit host and path rules first, then association rules mined from the URLs that those rules settle.
 
-The explicit rules label the URLs; one that they leave open counts as allowed, as a list of rules speaks for the whole web. FP-growth
-finds combinations of URL tokens that go with a label. Combinations with enough support and confidence judge the open URLs, found
-through an inverted index from token to rule.
+The explicit rules label the URLs that they fit. FP-growth finds combinations of URL tokens that go with a label. Those with enough
+support and confidence judge the URLs left open, found through an inverted index from token to rule.
 """
 
 from __future__ import annotations
@@ -45,8 +44,8 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.when(host != "", F.array_distinct(F.filter(F.concat(suffixes, segments, names), lambda t: ~t.endswith("=")))).otherwise(F.array().cast("array<string>"))
 
 
-def mine_rules(labelled: DataFrame, default: str, min_support: float, min_confidence: float) -> DataFrame:
-    """Token combinations that imply a verdict other than ``default``: ``tokens``, ``verdict``, ``confidence``, ``support``.
+def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """Token combinations with which a verdict is no rarer than overall: ``tokens``, ``verdict``, ``confidence``, ``support``.
 
     ``labelled`` has ``tokens`` and ``verdict``. A rule is left out if it is no surer than the rule without one of its tokens, which
     fits every URL that it fits.
@@ -54,9 +53,9 @@ def mine_rules(labelled: DataFrame, default: str, min_support: float, min_confid
     items = labelled.select(F.array_append("tokens", F.concat(F.lit(LABEL), "verdict")).alias("items"))
     # Rare tokens cannot be part of a frequent combination, so FP-growth drops page numbers and the like at once.
     model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(items)
-    rules = model.associationRules.where(F.col("consequent")[0].startswith(LABEL)).select(
+    rules = model.associationRules.where(F.col("consequent")[0].startswith(LABEL) & (F.col("lift") >= 1)).select(
         F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], len(LABEL) + 1, 99).alias("verdict"), "confidence", "support")
-    rules = stored(rules.where(F.col("verdict") != default), "association-rules")
+    rules = stored(rules, "association-rules")
     wider = rules.select(F.col("tokens").alias("fewer"), F.col("verdict").alias("same"), F.col("confidence").alias("sure"))
     shorter = rules.select("tokens", "verdict", "confidence", F.explode("tokens").alias("token")).withColumn("fewer", F.array_remove("tokens", F.col("token")))
     needless = shorter.join(wider, "fewer").where("verdict = same and sure >= confidence").select("tokens", "verdict").distinct()
@@ -78,7 +77,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     rule, verdict = matched_rule(F.col("host"), F.col("path"), rules)
     page = page.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"), url_tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens"))
     page = stored(page, "urls")
-    mined = mine_rules(page.select("tokens", F.coalesce("verdict", F.lit(default)).alias("verdict")), default, min_support, min_confidence)
+    mined = mine_rules(page.where("verdict is not null").select("tokens", "verdict"), min_support, min_confidence)
     mined = stored(mined.withColumn("rule_id", F.xxhash64("tokens", "verdict")), "mined-rules")
 
     # Only tokens that occur in a rule matter; pages that agree in them are judged once.
@@ -87,5 +86,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     matched = open_pages.join(index, "token").groupBy("key", "rule_id").agg(F.count("*").alias("found"), F.first("needed").alias("needed")).where("found = needed")
     surest = F.max(F.struct("confidence", "support", "needed", "verdict"))
     judged = matched.join(mined.select("rule_id", "verdict", "confidence", "support"), "rule_id").groupBy("key").agg(surest.alias("best"))
-    return (page.withColumn("key", F.when(F.col("verdict").isNull(), F.xxhash64("tokens"))).join(judged, "key", "left")
-            .select("page_id", "host", "path", "rule", F.coalesce("verdict", "best.verdict", F.lit(default)).alias("verdict"), F.col("best.confidence").alias("confidence")))
+    found = ["page_id", "host", "path", "rule"]
+    settled = page.where("verdict is not null").select(*found, "verdict", F.lit(None).cast("double").alias("confidence"))
+    left_open = page.where("verdict is null").withColumn("key", F.xxhash64("tokens")).join(judged, "key", "left")
+    return settled.unionByName(left_open.select(*found, F.coalesce("best.verdict", F.lit(default)).alias("verdict"), "best.confidence"))

@@ -118,3 +118,10 @@ def test_landmarks_reproduce_the_kernel():
     for i, a in enumerate(grams):
         for j, b in enumerate(grams):
             assert rows[i] @ rows[j] == pytest.approx(len(a & b) / (len(a) * len(b)) ** 0.5, abs=1e-6)
+
+
+def test_number_signs_are_no_letters(spark):
+    rows = [(k, text, lang) for k, (text, lang) in enumerate([("the cat and the dog", "en"), ("el gato y el perro", "es")] * 20)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    odd = spark.createDataFrame([(1, "½ ² 12"), (2, ""), (3, None), (4, "the dog")], "doc_id long, text string")
+    assert {r.row.doc_id: r.lang_pred for r in language.identify_language(odd, model).collect()} == {1: "und", 2: "und", 3: "und", 4: "en"}

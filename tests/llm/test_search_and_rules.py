@@ -146,3 +146,12 @@ def test_size_bounds_skip_no_template():
             best = max(every)[0]
             found = known.best(" ".join(words))
             assert (found[1] if found else 0) == (best if best >= 0.6 else 0)
+
+
+def test_mined_rules_recover_an_explicit_rule_that_is_left_out(spark):
+    urls = [f"http://a{k}.{end}/{lang}/{k}" for k in range(30) for end in ("net", "com") for lang in ("es", "fr")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_rules.judge_urls(pages, [("allow", "com/"), ("block", "net/es/")]).where("rule is null").collect()
+    assert len(found) == 30 and all(r.host.endswith(".net") and r.verdict == ("block" if r.confidence else "allow") for r in found)
+    found = url_rules.judge_urls(pages.where("url not like '%com/fr%'"), [("allow", "com/"), ("block", "net/es/")]).where("rule is null").collect()
+    assert len(found) == 30 and all(r.verdict == "block" and r.confidence == 1 for r in found)
