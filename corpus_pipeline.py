@@ -32,7 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_language(docs, model).where(F.col("lang_pred") != UNKNOWN)
-    return found.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    named = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    return found.select(named.alias("row")).select("row.*").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,11 +57,13 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of the mix, with the number of words that it takes from each (``taken``, repeats counted)."""
+    """The documents of the mix, with the number of words that it takes from each (``taken``, repeats counted). Columns of the mix replace
+    those of the same name."""
     rows = with_keys(docs)
     mix = mix_sources(rows.select("key", "row.doc_id", "row.text", "row.source"), weights=(5, 2, 1), most=3, id_col="key", shuffle_by=("doc_id", "text"))
-    taken = mix.where("taken > 0").select(F.col("doc_id").alias("key"), "size", "target", "taken", "starts")
-    return rows.join(taken, "key").select("row.*", "size", "target", "taken", "starts")
+    own = ["size", "target", "taken", "starts"]
+    taken = mix.where("taken > 0").select(F.col("doc_id").alias("key"), *own)
+    return rows.join(taken, "key").select(*(F.col(f"row.`{c}`") for c in docs.columns if c not in own), *own)
 
 
 STAGES = [
