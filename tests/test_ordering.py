@@ -46,3 +46,16 @@ def test_skewed_values_are_spread(spark):
     ranges = ordering._edges(rows, spark.createDataFrame([("g", 2000)], "g string, _n long"), ["g"], "v", 100)
     placed = rows.join(ranges, "g").groupBy(ordering._value_range(F.col("v"))).count()
     assert placed.agg(F.max("count")).first()[0] <= 20
+
+
+def test_uniform_draws_are_ranked_in_equal_ranges(spark):
+    rows = spark.range(2000).select((F.col("id") % 2).alias("g"), ((F.col("id") * 7 % 2000 + 0.5) / 2000).alias("u"))
+    got = ranked(rows, ["g"], "u", rows_per_bucket=100, uniform=True)
+    assert got.filter("pos != floor(u * 1000) or group_rows != 1000").count() == 0
+
+
+def test_edges_below_a_value_are_counted(spark):
+    edges = [float(i // 3) for i in range(257)]
+    rows = spark.createDataFrame([(v, edges, edges[::ordering.COARSE]) for v in (-1.0, 0.0, 0.5, 5.0, 40.2, 85.0, 99.0)], "v double, _edges array<double>, _coarse array<double>")
+    for r in rows.withColumn("n", ordering._edges_below(F.col("v"))).collect():
+        assert r.n == sum(edge < r.v for edge in edges)
