@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from siteforge import jobs
 from siteforge.functions.parallel import side_by_side
 from siteforge.operators import models, selection
 from siteforge.operators.federated import early_stop_epoch
 from siteforge.operators.neighbors import adasyn, smote_enn
 from siteforge.operators.parameters import clipped_gaussian_mean, noisy_average
+from siteforge.sources.tables import BREAST_FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +54,15 @@ def test_early_stop_counts_rounds_without_a_new_best(spark):
     assert {r.site: r.stop_epoch for r in found.collect()} == {"stops": 4, "improves": None, "recovers": None}
 
 
+def test_stop_rounds_come_from_the_losses_of_a_run(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    rows = [(i, i % 2, "MB"[i % 3 == 0], "2025-01-01", *map(float, rng.normal(size=len(BREAST_FEATURES)))) for i in range(60)]
+    table = spark.createDataFrame(rows, ["id", "site", "diagnosis", "day", *BREAST_FEATURES]).withColumn("recorded_at", F.to_timestamp("day")).drop("day")
+    table.write.parquet(f"{tmp_path}/breast_exams.parquet")
+    # Full-batch steps on a convex loss improve it in most rounds; each site has its row either way.
+    assert {r.site for r in jobs.early_stop_round(spark, str(tmp_path)).collect()} == {0, 1}
+
+
 def test_resampled_rows_stay_within_their_class(spark):
     rng = np.random.default_rng(4)
     values = np.concatenate([rng.uniform(0, 10, 30), rng.uniform(8, 12, 8)])
