@@ -34,6 +34,19 @@ def test_curved_boundaries_are_learned(ring):
         assert share_right(models.score_with(model, ring, names, ["id"])) > 0.93
 
 
+def test_least_value_of_a_bent_valley():
+    def valley(at):
+        x, y = at
+        return (1 - x) ** 2 + 10 * (y - x * x) ** 2, np.array([2 * (x - 1) - 40 * x * (y - x * x), 20 * (y - x * x)])
+
+    assert models.minimize(valley, np.array([-1.0, 1.0]), tol=1e-12) == pytest.approx([1, 1], abs=1e-3)
+
+
+def test_kernel_features_are_not_kept_with_the_rows(ring):
+    svm = models.fit_svm(ring, ["a", "b"])
+    assert svm.margin(ring).columns == [*ring.columns, "margin"]
+
+
 def test_importances_sum_to_one_and_skip_constants(ring):
     names = ["a", "b", "flat"]
     for table in (selection.forest_importance(ring, names, trees=5), selection.boosted_importance(ring, names, trees=3, depth=3)):
