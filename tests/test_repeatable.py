@@ -97,3 +97,16 @@ def test_splits_are_the_same_in_every_time_zone(spark, exams):
         assert once == members(evaluate.train_test_split(rows, rows.columns), "id", "split")
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_pooled_preparation_reads_its_exams_a_few_times(spark, exams, tmp_path):
+    read, rows = spark.sparkContext.accumulator(0), exams.count()
+
+    def count(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    prepare.prepare_breast_single(exams.mapInPandas(count, exams.schema), out_dir=str(tmp_path)).collect()
+    # Two passes for scaling statistics, one for the scores, two for the split.
+    assert read.value <= 5 * rows
