@@ -1,7 +1,12 @@
 """Joins against statistics tables see the rows that their source holds when they run."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
+from siteforge import session as sessions
 from siteforge.functions.small import join_small
 
 
@@ -22,3 +27,18 @@ def test_a_table_beyond_the_bound_is_joined_by_a_shuffle(spark):
     totals = rows.groupBy("site").agg(F.sum("id").alias("total"))
     joined = join_small(rows, totals, "site", max_rows=5)
     assert joined.count() == 100 and joined.agg(F.sum("total")).first()[0] == 49500
+
+
+def test_package_is_shipped_once_by_threads_side_by_side(monkeypatch):
+    monkeypatch.setattr(sessions, "_SHIPPED", set())
+    shipped = []
+
+    class Context:
+        def addPyFile(self, path):
+            time.sleep(0.2)
+            shipped.append(path)
+
+    session = SimpleNamespace(sparkContext=Context())
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(sessions.ship_package, [session] * 4))
+    assert len(shipped) == 1
