@@ -54,6 +54,15 @@ def test_importances_sum_to_one_and_skip_constants(ring):
         assert sum(found.values()) == pytest.approx(1, abs=1e-6) and found["flat"] == 0 and min(found.values()) >= 0
 
 
+def test_boosted_trees_do_not_depend_on_how_rows_are_dealt(ring):
+    names = ["a", "b", "flat"]
+    tables = []
+    for rows in (ring.coalesce(1), ring.repartition(5, "a")):
+        model = models.fit_boosted(rows, names, trees=12)
+        tables.append(sorted(models.score_with(model, ring, names, ["id"]).collect()))
+    assert tables[0] == tables[1] and share_right(ring.sparkSession.createDataFrame(tables[0])) > 0.98
+
+
 def test_union_keeps_the_best_of_every_ranking(spark):
     one = spark.createDataFrame([("x", 0, 3.0), ("y", 1, 2.0), ("z", 2, 1.0)], "feature string, position int, mi double")
     two = spark.createDataFrame([("x", 0, 1.0), ("y", 1, 2.0), ("z", 2, 3.0)], "feature string, position int, importance double")
