@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from siteforge import jobs
 from siteforge.functions.parallel import side_by_side
-from siteforge.operators import models, selection
+from siteforge.operators import models, selection, trees
 from siteforge.operators.federated import early_stop_epoch
 from siteforge.operators.neighbors import adasyn, smote_enn
 from siteforge.operators.parameters import clipped_gaussian_mean, noisy_average
@@ -34,6 +34,19 @@ def test_curved_boundaries_are_learned(ring):
         assert share_right(models.score_with(model, ring, names, ["id"])) > 0.93
 
 
+def test_a_tree_is_grown_until_its_leaves_are_pure(spark):
+    points = np.random.default_rng(5).normal(size=(2000, 3))
+    labels = np.random.default_rng(6).integers(0, 2, 2000)  # no pattern: only pure leaves get every row right
+    rows = [(i, *map(float, p), int(y)) for i, (p, y) in enumerate(zip(points, labels))]
+    rows += [(-1, 9.0, 9.0, 9.0, 1), (-2, 9.0, 9.0, 9.0, 0), (-3, 9.0, 9.0, 9.0, 0), (-4, 9.0, 9.0, 9.0, 0)]
+    table = spark.createDataFrame(rows, "id long, a double, b double, c double, label int")
+    for task_rows in (100, 50_000):
+        tree = trees.grow_pure_tree(table, ["a", "b", "c"], depth=100, task_rows=task_rows)
+        scores = models.score_with(tree, table, ["a", "b", "c"], ["id"]).collect()
+        assert len(scores) == len(rows)
+        assert all(r.score == (0.25 if r.id < 0 else r.label) for r in scores)
+
+
 def test_least_value_of_a_bent_valley():
     def valley(at):
         x, y = at
