@@ -104,6 +104,12 @@ def test_batches_cover_each_epoch_once(spark):
     assert (b.groupby("epoch").k.nunique() == 70).all()
 
 
+def test_batches_do_not_depend_on_the_columns_returned(spark):
+    df = spark.range(70).selectExpr("id as k", "id / 7 as x", "id % 2 as site")
+    whole = SP.batch_assign(df, ["k", "x"], batch_size=4).select("k", "site", "epoch", "batch")
+    assert sorted(SP.batch_assign(df, ["k", "x"], batch_size=4, keep=["k", "site"]).collect()) == sorted(whole.collect())
+
+
 def test_smote_balances_and_interpolates(spark):
     rng = np.random.default_rng(1)
     rows = [(i, float(x), float(y), "M" if i < 20 else "B") for i, (x, y) in enumerate(rng.normal(size=(28, 2)))]

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from siteforge.functions import ordering
-from siteforge.functions.ordering import ranked
+from siteforge.functions.ordering import ranked, spread
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +59,16 @@ def test_edges_below_a_value_are_counted(spark):
     rows = spark.createDataFrame([(v, edges, edges[::ordering.COARSE]) for v in (-1.0, 0.0, 0.5, 5.0, 40.2, 85.0, 99.0)], "v double, _edges array<double>, _coarse array<double>")
     for r in rows.withColumn("n", ordering._edges_below(F.col("v"))).collect():
         assert r.n == sum(edge < r.v for edge in edges)
+
+
+def test_stored_draws_give_the_same_positions(spark):
+    df = spark.range(200).select((F.col("id") % 3).alias("g"), "id", ((F.col("id") * 37 % 200 + 0.5) / 200).alias("u"))
+    plain = ranked(df, ["g"], "u", uniform=True)
+    cut = ranked(df, ["g"], "u", rows_per_bucket=10, uniform=True, store=True)
+    assert sorted(cut.select(plain.columns).collect()) == sorted(plain.collect())
+
+
+def test_partitions_grow_with_the_rows(spark):
+    df = spark.range(2000)
+    assert spread(df, rows_per_task=100).rdd.getNumPartitions() == 20
+    assert spread(df, rows_per_task=100).count() == 2000
